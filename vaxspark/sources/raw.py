@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -18,6 +16,16 @@ class EmptyScanError(ValueError):
     """Raised when a requested set of folders holds no rows at all."""
 
 
+def _stack(frames: Sequence[DataFrame], combine) -> DataFrame:
+    """Combine many tables pairwise, level by level, so the plan is analysed
+    O(n log n) times rather than once per added table."""
+    frames = list(frames)
+    while len(frames) > 1:
+        paired = [combine(frames[i], frames[i + 1]) for i in range(0, len(frames) - 1, 2)]
+        frames = paired + ([frames[-1]] if len(frames) % 2 else [])
+    return frames[0]
+
+
 def _texts(values: Iterable[object]) -> list[str]:
     return [str(v) for v in values]
 
@@ -137,7 +145,7 @@ def union_strict(frames: Sequence[DataFrame]) -> DataFrame:
     for other in frames[1:]:
         if other.schema != first:
             raise ValueError(f"schemas differ: {first.simpleString()} vs {other.schema.simpleString()}")
-    return reduce(DataFrame.union, frames)
+    return _stack(frames, DataFrame.union)
 
 
 def union_relaxed(frames: Sequence[DataFrame]) -> DataFrame:
@@ -162,4 +170,4 @@ def union_relaxed(frames: Sequence[DataFrame]) -> DataFrame:
             df.withColumns({c: F.col(c).cast("string") for c in df.columns if c in to_text})
             for df in frames
         ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return _stack(frames, lambda a, b: a.unionByName(b, allowMissingColumns=True))
