@@ -195,3 +195,29 @@ def test_top_priority_groups_null_competes(spark):
 def test_doses_by_age_band_in_age_order(spark):
     df = spark.createDataFrame([(b,) for b in ["60+", "5-11", "40-49", "0-4", "5-11"]], "faixa_etaria string")
     assert [r.faixa_etaria for r in coverage.doses_by_age_band(df).collect()] == ["0-4", "5-11", "40-49", "60+"]
+
+
+def test_death_age_decoding_and_bands(spark):
+    rows = [("J100", "SP", c) for c in ("445", "501", "305", "210", "4xx", None, "6", "480")]
+    df = spark.createDataFrame(rows, "CAUSABAS string, uf string, IDADE string")
+    years = [r[0] for r in df.select(outcomes.death_age_years()).collect()]
+    assert years == [45, 101, 0, 0, None, None, None, 80]
+    bands = {(r.faixa_etaria, r.obitos) for r in outcomes.deaths_by_age_band(df).collect()}
+    assert bands == {("40-49", 1), ("60+", 2), ("0-4", 2), (None, 3)}
+
+
+def test_stay_costs_count_continuations_and_in_hospital_deaths(spark):
+    stays = spark.createDataFrame(
+        [("1", "J101", "20250510", 100.0, 0, "SP"), ("1", "J101", "20250510", 50.0, 1, "SP"),
+         ("2", "J189", "20250510", 70.0, 1, "SP"), ("3", "J110", "20250230", 10.0, 0, "SP")],
+        "N_AIH string, DIAG_PRINC string, DT_INTER string, VAL_TOT double, MORTE int, uf string",
+    )
+    assert outcomes.stay_costs_by_state_month(stays).collect() == [Row("SP", 2025, 5, 2, 150.0, 1)]
+
+
+def test_outcome_rates_keep_unknown_population_null(spark):
+    res = spark.createDataFrame([("SP", 2025, 5, 451, 9, 1), ("AM", 2025, 5, 10, 2, 0), ("EX", 2025, 5, 1, 0, 0)],
+                                schemas.RESULTS)
+    out = {r.sg_uf_paciente: r for r in results.outcome_rates_by_state(res, dim(spark)).collect()}
+    assert out["SP"].cobertura_100k == pytest.approx(1.0) and out["SP"].internacoes_100k == pytest.approx(9 / 451)
+    assert out["AM"].internacoes_100k is None and out["EX"].populacao is None

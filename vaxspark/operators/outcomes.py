@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxspark import presets
-from vaxspark.functions import parse_compact_date, starts_with_any
+from vaxspark.functions import age_band, parse_compact_date, starts_with_any
 
 ADMISSION_DATE_FORMAT = "yyyyMMdd"
 DEATH_DATE_FORMAT = "ddMMyyyy"
@@ -123,3 +123,47 @@ def join_outcomes(
         measures = [renames.get(c, c) for c in measures]
         result = result.join(right, on=on, how="left").fillna(0, subset=measures)
     return result
+
+
+def death_age_years(code: str = "IDADE"):
+    """Age in whole years of a death certificate's coded age.
+
+    The first digit is the unit and the other two the value: ``4nn`` is nn
+    years, ``5nn`` is 100 plus nn years, and ``0nn`` to ``3nn`` (minutes,
+    hours, days, months) are under one year.  Any other text is NULL.
+    """
+    text = F.col(code)
+    unit, value = F.substring(text, 1, 1), F.substring(text, 2, 2).try_cast("int")
+    decoded = F.when(unit == "4", value).when(unit == "5", value + 100).otherwise(F.lit(0))
+    return F.when(text.rlike(r"^[0-5]\d\d$"), decoded)
+
+
+def deaths_by_age_band(deaths: DataFrame, prefixes: Sequence[str] = presets.ICD_INFLUENZA) -> DataFrame:
+    """Influenza deaths per folder state and age band of the decoded
+    certificate age; an undecodable age gives a NULL band."""
+    years = death_age_years()
+    band = F.when(years.isNotNull(), age_band(years))
+    return (
+        filter_diagnosis(deaths, "CAUSABAS", prefixes)
+        .select(F.col("uf").alias("sg_uf_paciente"), band.alias("faixa_etaria"))
+        .groupBy("sg_uf_paciente", "faixa_etaria")
+        .agg(F.count(F.lit(1)).alias("obitos"))
+    )
+
+
+def stay_costs_by_state_month(stays: DataFrame, prefixes: Sequence[str] = presets.ICD_INFLUENZA) -> DataFrame:
+    """Influenza stays per folder state, admission year and month: stay rows
+    (continuation records included), the total amount paid, and stays that
+    ended in the patient's death in hospital."""
+    dated = outcome_month(filter_diagnosis(stays, "DIAG_PRINC", prefixes), "DT_INTER", ADMISSION_DATE_FORMAT)
+    keys = list(presets.RESULT_KEY)
+    return (
+        dated.withColumn("sg_uf_paciente", F.col("uf"))
+        .dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("internacoes"),
+            F.sum("VAL_TOT").alias("valor_total"),
+            F.count_if(F.col("MORTE") == 1).alias("obitos_hospitalares"),
+        )
+    )

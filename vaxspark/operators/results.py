@@ -91,3 +91,18 @@ def year_over_year(results: DataFrame, years: Sequence[int] = presets.RUN_YEARS)
     deltas = {f"delta_{name}": F.col(f"{name}_{second}") - F.col(f"{name}_{first}") for name in measures}
     columns = [f"{m}_{y}" for y in years for m in ("doses", "ufs", "internacoes", "obitos")]
     return out.withColumns(deltas).select(*columns, *deltas)
+
+
+def outcome_rates_by_state(results: DataFrame, state_dim: DataFrame) -> DataFrame:
+    """Per state: doses, admissions and deaths from the results table with
+    each per 100,000 residents, so that places of different size compare.
+
+    Rates are NULL where the population is unknown or 0; no figure is
+    invented.  Highest admission rate first, NULLs last, ties by state.
+    """
+    totals = results_by_state(results).join(state_dim.select(UF, "populacao"), on=UF, how="left")
+    per_100k = {
+        f"{name}_100k": F.try_divide(F.col(column), F.col("populacao")) * 100_000
+        for name, column in (("cobertura", "total_doses"), ("internacoes", "internacoes"), ("obitos", "obitos"))
+    }
+    return totals.withColumns(per_100k).orderBy(F.col("internacoes_100k").desc_nulls_last(), F.col(UF))

@@ -131,6 +131,18 @@ def filter_diagnosis_deaths(spark, tables_dir):
     return outcomes.filter_diagnosis(death_records(spark, tables_dir), "CAUSABAS")
 
 
+def deaths_by_age_band(spark, tables_dir):
+    return outcomes.deaths_by_age_band(death_records(spark, tables_dir))
+
+
+def stay_costs_by_state_month(spark, tables_dir):
+    return outcomes.stay_costs_by_state_month(admission_stays(spark, tables_dir))
+
+
+def outcome_rates_by_state(spark, tables_dir):
+    return results.outcome_rates_by_state(results_table(spark, tables_dir), state_dim(spark, tables_dir))
+
+
 # Coverage and demographics -----------------------------------------------------
 
 def join_population(spark, tables_dir):
