@@ -69,7 +69,7 @@ def test_period_is_textual(spark):
 def test_vaccine_terms(spark):
     names = ["vacina contra gripe", "Haemophilus influenzae b", "Hepatite B", None, "Vacina Influênza", "GRIPE e Influênza"]
     kept = column_values(spark, names, lambda c: contains_any_upper(c, presets.VACCINE_TERMS))
-    assert kept == [True, True, False, False, False, True]
+    assert kept == [True, True, False, None, False, True]
 
 
 @pytest.mark.parametrize(
@@ -77,7 +77,7 @@ def test_vaccine_terms(spark):
     [
         (presets.ICD_INFLUENZA, ["J101", "A09", "J111", "J189", "J109"], [True, False, True, False, True]),
         (presets.ICD_INFLUENZA_WIDE, ["J101", "J189", "A09"], [True, True, False]),
-        (presets.ICD_INFLUENZA, ["j101", " J100", "J10.1", "J11 ", None], [False, False, True, True, False]),
+        (presets.ICD_INFLUENZA, ["j101", " J100", "J10.1", "J11 ", None], [False, False, True, True, None]),
     ],
 )
 def test_diagnosis_prefixes(spark, prefixes, codes, expected):

@@ -44,3 +44,8 @@ def test_no_python_in_plans(spark, tables_dir, name):
     text = formatted(getattr(tables, name)(spark, tables_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text
+
+
+def test_diagnosis_prefix_reaches_the_scan(spark, tables_dir):
+    text = formatted(tables.admissions_state_month(spark, tables_dir))
+    assert "StringStartsWith(SP_CIDPRI,J10)" in text and "StringStartsWith(SP_CIDPRI,J11)" in text

@@ -26,11 +26,14 @@ def text_between(col: Column, low: str, high: str) -> Column:
 
 
 def contains_any_upper(col: Column, terms: Iterable[str]) -> Column:
-    """True when the upper-cased text contains any of ``terms``; NULL is false."""
+    """True when the upper-cased text contains any of ``terms``; NULL for a
+    NULL text, which a filter drops."""
     upper = F.upper(col)
-    return F.coalesce(_any(upper.contains(term) for term in terms), F.lit(False))
+    return _any(upper.contains(term) for term in terms)
 
 
 def starts_with_any(col: Column, prefixes: Iterable[str]) -> Column:
-    """Case-sensitive, untrimmed prefix test; NULL is false."""
-    return F.coalesce(_any(col.startswith(p) for p in prefixes), F.lit(False))
+    """Case-sensitive, untrimmed prefix test; NULL for a NULL text, which a
+    filter drops.  Left bare so the Parquet reader receives it as pushed
+    ``StringStartsWith`` filters."""
+    return _any(col.startswith(p) for p in prefixes)
