@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what each query returns, used to test the Spark plans.
+"""DuckDB SQL that states what each query returns, used to test the Spark plans.
 
 Each ``<query>.sql`` file beside the operator or job it describes is one
 SELECT over the landed tables, registered as views under their own names
