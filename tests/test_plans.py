@@ -49,3 +49,13 @@ def test_no_python_in_plans(spark, tables_dir, name):
 def test_diagnosis_prefix_reaches_the_scan(spark, tables_dir):
     text = formatted(tables.admissions_state_month(spark, tables_dir))
     assert "StringStartsWith(SP_CIDPRI,J10)" in text and "StringStartsWith(SP_CIDPRI,J11)" in text
+
+
+def test_outcome_joins_become_broadcasts_once_measured(spark, tables_dir):
+    from vaxspark.plans import crosstab as xt
+
+    df = xt.crosstab_plan(spark, xt.Sources.in_folder(tables_dir))
+    df.collect()
+    final = formatted(df).split("== Initial Plan ==")[0]
+    assert final.count("BroadcastHashJoin LeftOuter") == 2
+    assert "SortMergeJoin" not in final

@@ -103,3 +103,18 @@ def test_crosstab_invariants(spark, data_dir):
         scope=[xt.RUN_YEAR],
     )
     assert report.where("gap_score < 0 OR gap_score > 1").count() == 0
+
+
+def test_consolidated_export_is_one_file_with_one_header(spark, data_dir, scratch):
+    from vaxspark.operators.results import results_by_state
+    from vaxspark.sources.results_csv import export_csv
+
+    table = results_by_state(xt.crosstab_plan(spark, xt.Sources.in_folder(str(data_dir / "sf0.001"))))
+    out = scratch / "export"
+    export_csv(table, str(out))
+    export_csv(table, str(out))
+    files = list(out.glob("*.csv"))
+    assert len(files) == 1
+    lines = files[0].read_text().splitlines()
+    assert lines[0] == "sg_uf_paciente,total_doses,internacoes,obitos"
+    assert len(lines) == table.count() + 1

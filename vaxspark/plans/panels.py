@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vaxspark import presets
 from vaxspark.operators import coverage
+from vaxspark.session import checkpoint_root
 
 CUBE_KEYS = (
     "regiao",
@@ -45,6 +46,7 @@ def _long(df: DataFrame, panel: str, key_1: Column, key_2: Column | None, metric
 
 def cohort_cube(cohort: DataFrame) -> DataFrame:
     """Row counts ``n`` per combination of the panel dimensions, checkpointed."""
+    checkpoint_root(cohort.sparkSession)
     return cohort.groupBy(*CUBE_KEYS).agg(F.count(F.lit(1)).alias("n")).checkpoint()
 
 

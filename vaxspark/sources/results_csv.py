@@ -64,3 +64,14 @@ def read_results_csv(
     )
     out = with_month_label(typed)
     return out if keep_run_year else out.drop(RUN_YEAR)
+
+
+def export_csv(table: DataFrame, path: str) -> None:
+    """Write an aggregated table as a single CSV file with one header,
+    replacing an earlier export at ``path``.
+
+    Only for aggregates whose size is bounded by their keys (such as the
+    results table or a roll-up of it): the rows are gathered into one task
+    to produce one file.
+    """
+    table.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
