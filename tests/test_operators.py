@@ -221,3 +221,13 @@ def test_outcome_rates_keep_unknown_population_null(spark):
     out = {r.sg_uf_paciente: r for r in results.outcome_rates_by_state(res, dim(spark)).collect()}
     assert out["SP"].cobertura_100k == pytest.approx(1.0) and out["SP"].internacoes_100k == pytest.approx(9 / 451)
     assert out["AM"].internacoes_100k is None and out["EX"].populacao is None
+
+
+def test_coverage_by_state_month_runs_within_year(spark):
+    rows = [("AC", 2025, 5)] * 2 + [("AC", 2025, 6)] + [("AC", 2026, 1)] + [("AM", 2025, 5)] + [(None, 2025, 5)]
+    df = spark.createDataFrame(rows, KEY)
+    out = [tuple(r) for r in coverage.coverage_by_state_month(df, dim(spark)).collect()]
+    assert [r[:6] for r in out] == [
+        ("AC", 2025, 5, 2, 2, 880_000), ("AC", 2025, 6, 1, 3, 880_000), ("AC", 2026, 1, 1, 1, 880_000),
+        ("AM", 2025, 5, 1, 1, None)]
+    assert out[1][7] == pytest.approx(3 / 880_000 * 100_000) and out[3][6] is None

@@ -310,3 +310,25 @@ def top_priority_groups(
 def preview_rows(raw: DataFrame, n: int = 20, order: Sequence[str] = ("co_documento",)) -> DataFrame:
     """The first ``n`` rows in a fixed order (a top-k, not a full sort)."""
     return raw.orderBy(*order).limit(n)
+
+
+def coverage_by_state_month(prepared: DataFrame, state_dim: DataFrame) -> DataFrame:
+    """Monthly uptake curve per state: doses of each month and of the
+    vaccination year so far, each per 100,000 residents.
+
+    Rows with a NULL state, year or month are left out.  The running total
+    is a window over one state's months of one year (at most twelve rows),
+    so it stays small whatever the number of doses.  Rates are NULL where the
+    population is unknown or 0.
+    """
+    keys = [UF, "ano_vacina", "mes"]
+    monthly = count_doses(prepared.dropna(subset=keys), keys)
+    so_far = Window.partitionBy(UF, "ano_vacina").orderBy("mes").rowsBetween(Window.unboundedPreceding, 0)
+    population = state_dim.select(UF, "populacao")
+    out = monthly.withColumn("doses_acumuladas", F.sum("total_doses").over(so_far)).join(population, on=UF, how="left")
+    return out.withColumns(
+        {
+            "cobertura_100k": F.try_divide(F.col("total_doses"), F.col("populacao")) * 100_000,
+            "cobertura_100k_acumulada": F.try_divide(F.col("doses_acumuladas"), F.col("populacao")) * 100_000,
+        }
+    ).orderBy(*keys)

@@ -153,6 +153,10 @@ def coverage_by_state(spark, tables_dir):
     return coverage.coverage_by_state(prepared_doses(spark, tables_dir), state_dim(spark, tables_dir))
 
 
+def coverage_by_state_month(spark, tables_dir):
+    return coverage.coverage_by_state_month(prepared_doses(spark, tables_dir), state_dim(spark, tables_dir))
+
+
 def doses_by_region(spark, tables_dir):
     totals = coverage.doses_state(prepared_doses(spark, tables_dir))
     return coverage.doses_by_region(totals, state_dim(spark, tables_dir))
