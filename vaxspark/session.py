@@ -19,7 +19,6 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -28,8 +27,9 @@ def build_session(
     app_name: str = "vaxspark", master: str | None = None, conf: dict[str, str] | None = None
 ) -> SparkSession:
     """A session with adaptive execution (partition coalescing and skew-join
-    splitting), UTC time, dynamic partition overwrite and no web UI; ``conf``
-    adds or overrides settings."""
+    splitting), UTC time and no web UI; ``conf`` adds or overrides settings.
+    The writers of this library ask for dynamic partition overwrite on each
+    write, so the session default is left alone."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
