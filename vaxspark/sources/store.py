@@ -2,9 +2,10 @@
 
 Writes use dynamic partition overwrite, so a run replaces exactly the
 ``(ano, uf)`` partitions it produces and leaves the others alone; repeating a
-run changes nothing.  Scan tasks of a Hive-partitioned raw layout each read
-files of a single folder, so each task writes into a single store partition
-and the write needs no shuffle.
+run changes nothing.  On a Hive-partitioned raw layout a scan task reads
+splits of files from one folder, or packs a few small files of neighbouring
+folders, so it writes into one or a few store partitions and the write needs
+no shuffle.
 """
 
 from __future__ import annotations
