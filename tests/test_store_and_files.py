@@ -118,3 +118,19 @@ def test_consolidated_export_is_one_file_with_one_header(spark, data_dir, scratc
     lines = files[0].read_text().splitlines()
     assert lines[0] == "sg_uf_paciente,total_doses,internacoes,obitos"
     assert len(lines) == table.count() + 1
+
+
+def test_results_reader_matches_columns_by_each_files_header(spark, scratch):
+    root = scratch / "results"
+    for year, text in (
+        ("2025", "sg_uf_paciente,ano_vacina,mes,total_doses,internacoes,obitos\nAC,2025,5,10,2,1\n"),
+        ("2026", "sg_uf_paciente,ano_vacina,mes,total_doses,obitos\nAC,2026,1,7.0,3\n"),
+    ):
+        folder = root / f"ano_execucao={year}"
+        folder.mkdir(parents=True)
+        (folder / "part.csv").write_text(text)
+    rows = read_results_csv(spark, str(root), keep_run_year=True).collect()
+    assert sorted(map(tuple, rows)) == [
+        (2025, "AC", 2025, 5, 10, 2, 1, "2025-05"),
+        (2026, "AC", 2026, 1, 7, None, 3, "2026-01"),
+    ]

@@ -9,11 +9,12 @@ number of (state, month) keys, so gathering each year into one file is cheap.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from vaxspark import schemas
 from vaxspark.operators.results import with_month_label
@@ -42,25 +43,62 @@ def write_results_csv(results: DataFrame, path: str) -> None:
     )
 
 
+def _header_groups(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Files under ``path`` grouped by their header line (one line per file,
+    so the collected list is as long as the number of files)."""
+    headers = (
+        spark.read.text(path)
+        .select(F.col("_metadata.file_path").alias("file"), F.col("value"))
+        .where(F.col("value").startswith("sg_uf_paciente"))
+        .distinct()
+        .collect()
+    )
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in headers:
+        names = tuple(name.strip() for name in row["value"].split(","))
+        groups.setdefault(names, []).append(row["file"])
+    return groups
+
+
 def read_results_csv(
     spark: SparkSession, path: str, years: Sequence[int] | None = None, keep_run_year: bool = False
 ) -> DataFrame:
     """The results rows of the yearly files that exist, stacked, with
     ``mes_ano``.  Absent years are skipped; no files at all give an empty
-    table.  Counts stored as ``376`` or ``376.0`` both read as 376.
+    table.  Columns are matched by each file's own header, so an outcome
+    column a file lacks reads as NULL.  Counts stored as ``376`` or ``376.0``
+    both read as 376.
     """
+    read_types = {f.name: f.dataType for f in _READ_SCHEMA.fields}
+    parts = []
     try:
-        raw = spark.read.schema(_READ_SCHEMA).option("header", True).csv(path)
+        groups = _header_groups(spark, path)
     except AnalysisException as error:
         if (error.getCondition() or "") != "PATH_NOT_FOUND":
             raise
-        raw = spark.createDataFrame([], _READ_SCHEMA)
+        groups = {}
+    for names, files in sorted(groups.items()):
+        schema = StructType(
+            [StructField(n, read_types.get(n, StringType()), True) for n in names]
+            + [StructField(RUN_YEAR, IntegerType(), True)]
+        )
+        parts.append(
+            spark.read.schema(schema).option("header", True).option("basePath", path).csv(files)
+        )
+    raw = (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        if parts
+        else spark.createDataFrame([], _READ_SCHEMA)
+    )
     if years is not None:
         raw = raw.where(F.col(RUN_YEAR).isin([int(y) for y in years]))
     typed = raw.select(
         F.col(RUN_YEAR),
         F.col("sg_uf_paciente"),
-        *(F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RESULTS.fields[1:]),
+        *(
+            (F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schemas.RESULTS.fields[1:]
+        ),
     )
     out = with_month_label(typed)
     return out if keep_run_year else out.drop(RUN_YEAR)
