@@ -73,49 +73,49 @@ def results_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Dose counts -----------------------------------------------------------------
 
-def doses_state_month(spark, tables_dir):
+def doses_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per patient state, year and month (NULL parts are groups)."""
     return coverage.doses_state_month(prepared_doses(spark, tables_dir))
 
 
-def doses_state(spark, tables_dir):
+def doses_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per stored patient state code."""
     return coverage.doses_state(prepared_doses(spark, tables_dir))
 
 
-def doses_region_month(spark, tables_dir):
+def doses_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per region, year and month."""
     return coverage.doses_region_month(prepared_doses(spark, tables_dir))
 
 
-def doses_age_band_state(spark, tables_dir):
+def doses_age_band_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per age band and patient state."""
     return coverage.doses_age_band_state(prepared_doses(spark, tables_dir))
 
 
-def doses_sex_state(spark, tables_dir):
+def doses_sex_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per sex code and patient state."""
     return coverage.doses_sex_state(prepared_doses(spark, tables_dir))
 
 
 # Outcomes ----------------------------------------------------------------------
 
-def admissions_state_month(spark, tables_dir):
+def admissions_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Influenza admission act rows per folder state, admission year and month."""
     return outcomes.admissions_state_month(admission_acts(spark, tables_dir))
 
 
-def admissions_state_month_stays(spark, tables_dir):
+def admissions_state_month_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Influenza stays per folder state, admission year and month."""
     return outcomes.admissions_state_month_stays(admission_stays(spark, tables_dir))
 
 
-def deaths_state_month(spark, tables_dir):
+def deaths_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Influenza deaths per folder state, year and month of death."""
     return outcomes.deaths_state_month(death_records(spark, tables_dir))
 
 
-def join_outcomes(spark, tables_dir):
+def join_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly doses per state with admissions and deaths attached, 0 where none."""
     return outcomes.join_outcomes(
         coverage.doses_state_month(prepared_doses(spark, tables_dir)),
@@ -124,235 +124,235 @@ def join_outcomes(spark, tables_dir):
     )
 
 
-def outcome_month_admissions(spark, tables_dir):
+def outcome_month_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Admission year and month of every admission act row."""
     dated = outcomes.outcome_month(admission_acts(spark, tables_dir), "SP_DTINTER", outcomes.ADMISSION_DATE_FORMAT)
     return dated.select("SP_NAIH", "SP_DTINTER", "ano_vacina", "mes")
 
 
-def outcome_month_deaths(spark, tables_dir):
+def outcome_month_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year and month of death of every death record."""
     dated = outcomes.outcome_month(death_records(spark, tables_dir), "DTOBITO", outcomes.DEATH_DATE_FORMAT)
     return dated.select("CONTADOR", "DTOBITO", "ano_vacina", "mes")
 
 
-def filter_diagnosis(spark, tables_dir):
+def filter_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Admission act rows with an influenza diagnosis."""
     return outcomes.filter_diagnosis(admission_acts(spark, tables_dir), "SP_CIDPRI")
 
 
-def filter_diagnosis_wide(spark, tables_dir):
+def filter_diagnosis_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stay rows with an influenza or pneumonia diagnosis."""
     return outcomes.filter_diagnosis(admission_stays(spark, tables_dir), "DIAG_PRINC", presets.ICD_INFLUENZA_WIDE)
 
 
-def filter_diagnosis_deaths(spark, tables_dir):
+def filter_diagnosis_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Death records with an influenza underlying cause."""
     return outcomes.filter_diagnosis(death_records(spark, tables_dir), "CAUSABAS")
 
 
-def deaths_by_age_band(spark, tables_dir):
+def deaths_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Influenza deaths per folder state and decoded age band."""
     return outcomes.deaths_by_age_band(death_records(spark, tables_dir))
 
 
-def stay_costs_by_state_month(spark, tables_dir):
+def stay_costs_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Influenza stays, amount paid and in-hospital deaths per state and month."""
     return outcomes.stay_costs_by_state_month(admission_stays(spark, tables_dir))
 
 
-def outcome_rates_by_state(spark, tables_dir):
+def outcome_rates_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses, admissions and deaths per 100,000 residents per state."""
     return results.outcome_rates_by_state(results_table(spark, tables_dir), state_dim(spark, tables_dir))
 
 
 # Coverage and demographics -----------------------------------------------------
 
-def join_population(spark, tables_dir):
+def join_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-state dose totals with the state population."""
     return coverage.join_population(prepared_doses(spark, tables_dir), state_dim(spark, tables_dir))
 
 
-def coverage_by_state(spark, tables_dir):
+def coverage_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per 100,000 residents and per cent of residents per state."""
     return coverage.coverage_by_state(prepared_doses(spark, tables_dir), state_dim(spark, tables_dir))
 
 
-def coverage_by_state_month(spark, tables_dir):
+def coverage_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly and year-to-date doses per 100,000 residents per state."""
     return coverage.coverage_by_state_month(prepared_doses(spark, tables_dir), state_dim(spark, tables_dir))
 
 
-def doses_by_region(spark, tables_dir):
+def doses_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total doses per region, highest first."""
     totals = coverage.doses_state(prepared_doses(spark, tables_dir))
     return coverage.doses_by_region(totals, state_dim(spark, tables_dir))
 
 
-def doses_by_region_year(spark, tables_dir):
+def doses_by_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per vaccination year and region, unknown region kept."""
     return coverage.doses_by_region_year(prepared_doses(spark, tables_dir))
 
 
-def doses_by_age_band(spark, tables_dir):
+def doses_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per age band in age order."""
     return coverage.doses_by_age_band(prepared_doses(spark, tables_dir))
 
 
-def doses_by_sex(spark, tables_dir):
+def doses_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per stored sex code, unknown sex left out."""
     return coverage.doses_by_sex(prepared_doses(spark, tables_dir))
 
 
-def doses_by_sex_dashboard(spark, tables_dir):
+def doses_by_sex_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per sex code, unknown sex kept."""
     return coverage.doses_by_sex_dashboard(prepared_doses(spark, tables_dir))
 
 
-def doses_by_race(spark, tables_dir):
+def doses_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per race description, most frequent first."""
     return coverage.doses_by_race(prepared_doses(spark, tables_dir))
 
 
-def doses_by_race_code(spark, tables_dir):
+def doses_by_race_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per stored race code with its dashboard label."""
     return coverage.doses_by_race_code(prepared_doses(spark, tables_dir))
 
 
-def monthly_series(spark, tables_dir):
+def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per year and month in time order."""
     return coverage.monthly_series(prepared_doses(spark, tables_dir))
 
 
-def summary_metrics(spark, tables_dir):
+def summary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row campaign summary."""
     return coverage.summary_metrics(prepared_doses(spark, tables_dir))
 
 
-def region_timeline(spark, tables_dir):
+def region_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per month label and region for the campaign years."""
     return coverage.region_timeline(prepared_doses(spark, tables_dir))
 
 
-def age_histogram(spark, tables_dir):
+def age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per year of age."""
     return coverage.age_histogram(prepared_doses(spark, tables_dir))
 
 
-def age_quartiles_by_region(spark, tables_dir):
+def age_quartiles_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact age quartiles per region."""
     return coverage.age_quartiles_by_region(prepared_doses(spark, tables_dir))
 
 
-def approx_age_quartiles_by_region(spark, tables_dir):
+def approx_age_quartiles_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate age quartiles per region from one sketch pass."""
     return coverage.approx_age_quartiles_by_region(prepared_doses(spark, tables_dir))
 
 
-def approx_distinct_municipalities(spark, tables_dir):
+def approx_distinct_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct municipalities reached per state."""
     return coverage.approx_distinct_municipalities(prepared_doses(spark, tables_dir))
 
 
-def region_month_pivot(spark, tables_dir):
+def region_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region by calendar month matrix of doses."""
     return coverage.region_month_pivot(prepared_doses(spark, tables_dir))
 
 
-def lowest_municipalities(spark, tables_dir):
+def lowest_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty municipality-state pairs with the fewest doses."""
     return coverage.lowest_municipalities(prepared_doses(spark, tables_dir))
 
 
-def top_priority_groups(spark, tables_dir):
+def top_priority_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten priority groups with the most doses, smallest first."""
     return coverage.top_priority_groups(prepared_doses(spark, tables_dir))
 
 
-def distinct_vaccines(spark, tables_dir):
+def distinct_vaccines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct vaccine names that the name filter keeps."""
     return coverage.distinct_vaccines(raw_doses(spark, tables_dir))
 
 
-def load_counts(spark, tables_dir):
+def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per folder state before and after the period and vaccine filters."""
     return coverage.load_counts(raw_doses(spark, tables_dir))
 
 
-def preview_rows(spark, tables_dir):
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first twenty raw rows by document id."""
     return coverage.preview_rows(raw_doses(spark, tables_dir))
 
 
 # Row-level preparation steps ---------------------------------------------------
 
-def filter_period(spark, tables_dir):
+def filter_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows whose date text lies in the study period."""
     return prepare.filter_period(raw_doses(spark, tables_dir))
 
 
-def filter_vaccine(spark, tables_dir):
+def filter_vaccine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows whose vaccine name mentions influenza or flu."""
     return prepare.filter_vaccine(raw_doses(spark, tables_dir))
 
 
-def prepare_doses(spark, tables_dir):
+def prepare_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prepared dose rows."""
     return prepared_doses(spark, tables_dir)
 
 
-def filter_cohort(spark, tables_dir):
+def filter_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard cohort: Sudeste, bands 0-4 and 60+."""
     return prepare.filter_cohort(prepared_doses(spark, tables_dir), COHORT_REGION, COHORT_BANDS)
 
 
-def filter_year(spark, tables_dir):
+def filter_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared doses of vaccination year 2026."""
     return prepare.filter_year(prepared_doses(spark, tables_dir), SLICE_YEAR)
 
 
-def coerce_types(spark, tables_dir):
+def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed dose date and whole-number age of every raw row."""
     return prepare.coerce_types(raw_doses(spark, tables_dir)).select("co_documento", "dt_vacina", "nu_idade_paciente")
 
 
-def age_band(spark, tables_dir):
+def age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age band of every raw row."""
     typed = prepare.coerce_types(raw_doses(spark, tables_dir))
     return prepare.add_age_band(typed).select("co_documento", "nu_idade_paciente", "faixa_etaria")
 
 
-def add_region(spark, tables_dir):
+def add_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region of every raw row's patient state."""
     return prepare.add_region(raw_doses(spark, tables_dir), state_dim(spark, tables_dir)).select(
         "co_documento", "sg_uf_paciente", "regiao"
     )
 
 
-def add_month_year(spark, tables_dir):
+def add_month_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month and year of every raw row's dose date."""
     typed = prepare.coerce_types(raw_doses(spark, tables_dir))
     return prepare.add_month_year(typed).select("co_documento", "mes", "ano_vacina")
 
 
-def month_label(spark, tables_dir):
+def month_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """YYYY-MM label of every raw row's dose date."""
     typed = prepare.coerce_types(raw_doses(spark, tables_dir))
     return prepare.add_month_label(typed).select("co_documento", "mes_ano")
 
 
-def race_label(spark, tables_dir):
+def race_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race description of every raw row (report labels)."""
     return prepare.race_label(raw_doses(spark, tables_dir)).select("co_documento", "co_raca_cor_paciente", "raca_desc")
 
 
-def race_label_dashboard(spark, tables_dir):
+def race_label_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race description of every raw row (dashboard labels)."""
     labelled = prepare.race_label(raw_doses(spark, tables_dir), dashboard=True)
     return labelled.select("co_documento", "co_raca_cor_paciente", "raca_desc")
 
 
-def state_name(spark, tables_dir):
+def state_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full state name of every raw row's patient state."""
     return prepare.state_name(raw_doses(spark, tables_dir), state_dim(spark, tables_dir)).select(
         "co_documento", "sg_uf_paciente", "estado"
@@ -361,63 +361,63 @@ def state_name(spark, tables_dir):
 
 # Results table roll-ups and statistics -----------------------------------------
 
-def overview_totals(spark, tables_dir):
+def overview_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline totals of the results table."""
     return results.overview_totals(results_table(spark, tables_dir))
 
 
-def results_by_month(spark, tables_dir):
+def results_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses and admissions per month label of the results table."""
     return results.results_by_month(results_table(spark, tables_dir))
 
 
-def results_by_state(spark, tables_dir):
+def results_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses, admissions and deaths per state of the results table."""
     return results.results_by_state(results_table(spark, tables_dir))
 
 
-def results_by_state_year(spark, tables_dir):
+def results_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doses per state and vaccination year of the results table."""
     return results.results_by_state_year(results_table(spark, tables_dir))
 
 
-def year_over_year(spark, tables_dir):
+def year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2025 against 2026 in the results table."""
     return results.year_over_year(results_table(spark, tables_dir))
 
 
-def pearson_correlation(spark, tables_dir):
+def pearson_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation and p-value of monthly doses and admissions."""
     return stats.pearson_correlation(results_table(spark, tables_dir), "total_doses", "internacoes")
 
 
-def pearson_correlation_deaths(spark, tables_dir):
+def pearson_correlation_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation and p-value of monthly doses and deaths."""
     return stats.pearson_correlation(results_table(spark, tables_dir), "total_doses", "obitos")
 
 
-def outcome_trend(spark, tables_dir):
+def outcome_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares trend of state admissions on state doses."""
     return stats.outcome_trend(results_table(spark, tables_dir), "internacoes")
 
 
-def outcome_trend_deaths(spark, tables_dir):
+def outcome_trend_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares trend of state deaths on state doses."""
     return stats.outcome_trend(results_table(spark, tables_dir), "obitos")
 
 
-def gap_score(spark, tables_dir):
+def gap_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap score per state from the results table."""
     return stats.gap_score(results_table(spark, tables_dir))
 
 
-def join_state_admissions(spark, tables_dir):
+def join_state_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-state dose totals with admission totals."""
     state_doses = coverage.doses_state(prepared_doses(spark, tables_dir))
     return stats.join_state_admissions(state_doses, outcomes.admissions_state_month(admission_acts(spark, tables_dir)))
 
 
-def top_gap_states(spark, tables_dir):
+def top_gap_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten states with the highest gap score and their coverage."""
     prepared = prepared_doses(spark, tables_dir)
     cov = coverage.coverage_by_state(prepared, state_dim(spark, tables_dir))
@@ -429,60 +429,60 @@ def top_gap_states(spark, tables_dir):
 
 # Scans -------------------------------------------------------------------------
 
-def scan_partition(spark, tables_dir):
+def scan_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 13 projected columns of folder SP/2025/05."""
     uf, ano, mes = EXAMPLE_FOLDER
     return rs.scan_partition(spark, _src(tables_dir).doses, uf, ano, mes)
 
 
-def scan_partitions(spark, tables_dir):
+def scan_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 13 projected columns of all states (plus one absent) in both run years."""
     return rs.scan_partitions(
         spark, _src(tables_dir).doses, [*presets.STATE_CODES, EXTRA_STATE], presets.RUN_YEARS
     )
 
 
-def scan_years(spark, tables_dir):
+def scan_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row in the 2026 folders."""
     return rs.scan_years(spark, _src(tables_dir).doses, [SLICE_YEAR])
 
 
-def scan_admissions(spark, tables_dir):
+def scan_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Admission act rows stamped with their folder state."""
     return rs.scan_admissions(spark, _src(tables_dir).admissions)
 
 
-def scan_deaths(spark, tables_dir):
+def scan_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Death records stamped with their folder state."""
     return rs.scan_deaths(spark, _src(tables_dir).deaths)
 
 
-def scan_admission_stays(spark, tables_dir):
+def scan_admission_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stay rows stamped with their folder state."""
     return rs.scan_admission_stays(spark, _src(tables_dir).stays)
 
 
-def union_relaxed(spark, tables_dir):
+def union_relaxed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both admission layouts stacked by column name."""
     return rs.union_relaxed([admission_acts(spark, tables_dir), admission_stays(spark, tables_dir)])
 
 
 # Jobs that write ---------------------------------------------------------------
 
-def national_crosstab(spark, tables_dir):
+def national_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store prepared doses, write each run year's results file, read back."""
     run = work_dir(spark, "national-crosstab")
     return xt.run_crosstab(spark, _src(tables_dir), f"{run}/prepared", f"{run}/results")
 
 
-def national_crosstab_from_store(spark, tables_dir):
+def national_crosstab_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crosstab counted from the store that ``write_prepared_doses`` made."""
     run = work_dir(spark, "crosstab-from-store")
     store_prepared(spark, tables_dir, f"{run}/prepared")
     return xt.run_crosstab(spark, _src(tables_dir), f"{run}/prepared", f"{run}/results", from_store=True)
 
 
-def state_crosstab(spark, tables_dir):
+def state_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One state's run: its folders only, its own admissions and deaths."""
     uf, year = STATE_RUN
     run = work_dir(spark, f"state-crosstab-{uf}")
@@ -490,41 +490,41 @@ def state_crosstab(spark, tables_dir):
     return table.drop(xt.RUN_YEAR)
 
 
-def state_report(spark, tables_dir):
+def state_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dose total, admission total and gap score per run year and state; writes the results files."""
     run = work_dir(spark, "state-report")
     return xt.state_report(spark, _src(tables_dir), f"{run}/prepared", f"{run}/results")
 
 
-def store_prepared(spark, tables_dir, store):
+def store_prepared(spark: SparkSession, tables_dir: str, store: str) -> None:
     """Prepare every raw dose row and store it by folder year and state."""
     src = _src(tables_dir)
     raw = rs.read_doses(spark, src.doses)
     write_prepared(prepare.prepare_doses(raw, rs.read_state_dim(spark, src.state_dim), keep=("ano", "uf")), store)
 
 
-def write_prepared_doses(spark, tables_dir):
+def write_prepared_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every prepared dose row by folder year and state, read back."""
     run = work_dir(spark, "prepared-store")
     store_prepared(spark, tables_dir, run)
     return read_prepared(spark, run)
 
 
-def export_results_csv(spark, tables_dir):
+def export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crosstab written as one CSV file per run year, read back."""
     run = work_dir(spark, "export-results")
     xt.run_crosstab(spark, _src(tables_dir), f"{run}/prepared", f"{run}/results")
     return read_results_csv(spark, f"{run}/results", keep_run_year=True).drop("mes_ano")
 
 
-def load_results_csv(spark, tables_dir):
+def load_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly results files read back, stacked, with month labels."""
     run = work_dir(spark, "load-results")
     xt.run_crosstab(spark, _src(tables_dir), f"{run}/prepared", f"{run}/results")
     return read_results_csv(spark, f"{run}/results", presets.RUN_YEARS)
 
 
-def cohort_panels(spark, tables_dir):
+def cohort_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard refresh over every state and both campaign years."""
     run = work_dir(spark, "cohort-panels")
     src = _src(tables_dir)
