@@ -1,4 +1,7 @@
-"""Column expressions on small rows built here, including odd values."""
+"""Column expressions on small rows built here, including odd values.
+
+Every value here is made up for the tests; none comes from a real record.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Operators on small tables built in the test, with odd rows."""
+"""Operators on small tables built in the test, with odd rows.
+
+The dose, admission and death rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -58,6 +58,7 @@ def test_results_files_one_header_per_year_and_rerun_replaces(spark, data_dir, s
 
 
 def test_results_reader_accepts_decimal_counts_and_absent_years(spark, scratch):
+    # The file text is made up for the test, in the layout another writer might use.
     folder = scratch / "results" / "ano_execucao=2025"
     folder.mkdir(parents=True)
     (folder / "part.csv").write_text(
@@ -121,6 +122,7 @@ def test_consolidated_export_is_one_file_with_one_header(spark, data_dir, scratc
 
 
 def test_results_reader_matches_columns_by_each_files_header(spark, scratch):
+    # Made-up files: the second one lacks the admissions column.
     root = scratch / "results"
     for year, text in (
         ("2025", "sg_uf_paciente,ano_vacina,mes,total_doses,internacoes,obitos\nAC,2025,5,10,2,1\n"),
