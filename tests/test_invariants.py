@@ -46,3 +46,12 @@ def test_work_folders_live_under_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     first, second = work_dir(spark, "job"), work_dir(spark, "job")
     assert first != second and first.startswith(root.rstrip("/")) and second.startswith(root.rstrip("/"))
+
+
+def test_doses_by_vaccine_sums_and_keeps_influenzae(prepared):
+    out = coverage.doses_by_vaccine(prepared)
+    assert out.agg(F.sum("total_doses")).first()[0] == prepared.count()
+    names = [r.ds_vacina for r in out.collect()]
+    assert any("influenzae" in n.lower() for n in names)
+    totals = [r.total_doses for r in out.collect()]
+    assert totals == sorted(totals, reverse=True)

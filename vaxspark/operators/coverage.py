@@ -332,3 +332,10 @@ def coverage_by_state_month(prepared: DataFrame, state_dim: DataFrame) -> DataFr
             "cobertura_100k_acumulada": F.try_divide(F.col("doses_acumuladas"), F.col("populacao")) * 100_000,
         }
     ).orderBy(*keys)
+
+
+def doses_by_vaccine(prepared: DataFrame) -> DataFrame:
+    """Prepared doses per stored vaccine name, most first (ties by name), to
+    audit what the name filter lets in, such as Haemophilus influenzae
+    vaccines or padded and differently cased spellings."""
+    return count_doses(prepared, ["ds_vacina"]).orderBy(F.col("total_doses").desc(), F.col("ds_vacina"))

@@ -269,6 +269,11 @@ def top_priority_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.top_priority_groups(prepared_doses(spark, tables_dir))
 
 
+def doses_by_vaccine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared doses per stored vaccine name, most first."""
+    return coverage.doses_by_vaccine(prepared_doses(spark, tables_dir))
+
+
 def distinct_vaccines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct vaccine names that the name filter keeps."""
     return coverage.distinct_vaccines(raw_doses(spark, tables_dir))
