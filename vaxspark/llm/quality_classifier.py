@@ -67,7 +67,7 @@ class Neighbours(NamedTuple):
         for i in range(0, len(x), _BLOCK):
             cosines = _unit(x[i : i + _BLOCK] @ self.axes) @ self.vectors.T
             best = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
-            weight = np.maximum(np.take_along_axis(cosines, best, axis=1), 1e-6) ** 8
+            weight = np.maximum(np.take_along_axis(cosines, best, axis=1), 0.01) ** 8
             out.append((weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1))
         return np.clip(np.concatenate(out), 0, 1) if out else np.zeros(0)
 
