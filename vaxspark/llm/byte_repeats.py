@@ -22,8 +22,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from vaxspark.llm.exchange import Steps, compare
+from vaxspark.llm.exchange import BATCH_BYTES, Steps, compare
 from vaxspark.llm.hashing import BYTE_VALUES, Substrings, joined, mixed
 from vaxspark.llm.word_repeats import covered
 
@@ -130,7 +131,9 @@ def _without(docs: pa.Table, data: np.ndarray, starts: np.ndarray, ends: np.ndar
     return docs
 
 
-def without_repeats(docs: DataFrame, width: int = 200, text: str = "text") -> DataFrame:
+def without_repeats(
+    docs: DataFrame, width: int = 200, text: str = "text", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` (the runs of bytes
     removed) and ``kept``, the bytes that stay.
 
@@ -140,7 +143,5 @@ def without_repeats(docs: DataFrame, width: int = 200, text: str = "text") -> Da
     empty.  ``kept`` may begin or end inside a character.  Columns of
     ``docs`` named like a result are replaced.
     """
-    results = ("n_bytes long", "n_removed long", "n_spans long", "kept binary")
-    taken = docs.drop(*(r.split()[0] for r in results))
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in taken.schema), *results])
-    return compare(taken, lambda rows: _steps(rows, width, text), 3, schema, text)
+    results = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")
+    return compare(docs, lambda rows: _steps(rows, width, text), 3, results, text, batch_bytes)

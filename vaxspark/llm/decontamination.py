@@ -1,10 +1,10 @@
 """Find benchmark passages in a corpus with a positional inverted index.
 
 The index holds a posting (token, document, position) for each corpus word
-that the benchmark also has.  A passage is looked up by its rarest word: each
-posting of that word places the passage in a document at one start.  The
-lists of the other words, moved by their offset in the passage, are then
-intersected with these places.
+that the benchmark also has.  A passage is looked up by its rarest words: each
+posting of one places the passage in a document at one start.  Where these
+lists, moved by the words' offsets in the passage, agree on a start, they are
+intersected with the lists of all other words.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from vaxspark.llm.tables import saved, small_side, stored
 _PARTS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Posted at the position after a document's last word; no word is empty.
 END = ""
+#: So many of a window's rarest words must be in place before the others are looked up.
+RAREST = 2
 
 RESULTS = ("n_words", "n_hit", "n_items", "item_ids", "n_near_items")
 
@@ -55,38 +57,51 @@ def passages(benchmark: DataFrame, window: int, text: str, item_id: str) -> Data
     )
 
 
-def rarest_words(words: DataFrame, index: DataFrame) -> DataFrame:
-    """``(item, offset, token)`` of the word with the fewest postings in each
-    window of each item.  Windows with a word that has none can't occur."""
+def rarest_words(words: DataFrame, index: DataFrame, near: int) -> DataFrame:
+    """``(item, rare, offset, token, part)``: the ``RAREST`` words with the
+    fewest postings in each window of each item.
+
+    ``rare`` is the list of their offsets and ``part`` a bit for each of them.
+    Words without postings are passed over; a window with fewer than ``near``
+    others can't occur and is left out.
+    """
     counted = words.join(index.groupBy("token").agg(F.count(F.lit(1)).alias("postings")), "token", "left")
     word = F.struct("offset", F.coalesce("postings", F.lit(0)).alias("postings"), "token")
     in_order = counted.groupBy("item", "width").agg(F.sort_array(F.collect_list(word)).alias("words"))
     starts = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
     by_count = F.transform("words", lambda w: F.struct(w["postings"], w["token"], w["offset"]))
+
+    def known(start: Column) -> Column:
+        return F.sort_array(F.filter(F.slice("words", start, F.col("width")), lambda w: w["postings"] > 0))
+
     return (
         in_order.withColumn("words", by_count)
-        .select("item", F.explode(F.transform(starts, lambda s: F.array_min(F.slice("words", s, F.col("width"))))).alias("w"))
-        .where("w.postings > 0")
-        .select("item", F.col("w.offset"), F.col("w.token"))
+        .select("item", "width", F.explode(F.transform(starts, known)).alias("known"))
+        .where(F.size("known") >= F.least("width", F.lit(near)))
+        .select("item", F.slice("known", 1, RAREST).alias("rarest"))
         .distinct()
+        .select("item", F.col("rarest.offset").alias("rare"), F.posexplode("rarest").alias("place", "w"))
+        .select("item", "rare", "w.offset", "w.token", F.expr("shiftleft(1, place)").alias("part"))
     )
 
 
-def matches(index: DataFrame, words: DataFrame) -> DataFrame:
+def matches(index: DataFrame, words: DataFrame, near: int) -> DataFrame:
     """``(doc_id, item, item_id, width, start, offset, in_place)``: for each
     word found where its passage puts it, how many words of the window that
-    begins with it are in place."""
-    seeds = saved(rarest_words(words, index))
-    starts = saved(
-        index.join(small_side(seeds), "token").select("doc_id", "item", (F.col("at") - F.col("offset")).alias("start")).distinct()
-    )
+    begins with it are in place; only windows with at least ``near`` of them,
+    or all if they are fewer."""
+    seeds = saved(rarest_words(words, index, near))
+    placed = index.join(small_side(seeds), "token").withColumn("start", F.col("at") - F.col("offset"))
+    agreed = placed.groupBy("doc_id", "item", "start", "rare").agg(F.bit_or("part").alias("parts"))
+    starts = saved(agreed.where("parts = shiftleft(1, size(rare)) - 1").select("doc_id", "item", "start").distinct())
     wanted = starts.join(small_side(words), "item").withColumn("at", F.col("start") + F.col("offset"))
     candidates = small_side(starts.select("doc_id").distinct())
     found = wanted.join(index.join(candidates, "doc_id", "left_semi"), ["doc_id", "at", "token"])
     window = Window.partitionBy("doc_id", "item", "start").orderBy("offset").rangeBetween(0, Window.unboundedFollowing)
     offsets = F.collect_list("offset").over(window)
     in_place = F.size(F.filter(offsets, lambda o: o < F.col("offset") + F.col("width")))
-    return found.select("doc_id", "item", "item_id", "width", "start", "offset", in_place.alias("in_place"))
+    placed_words = found.select("doc_id", "item", "item_id", "width", "start", "offset", in_place.alias("in_place"))
+    return placed_words.where(F.col("in_place") >= F.least("width", F.lit(near)))
 
 
 def find_passages(
@@ -96,7 +111,8 @@ def find_passages(
     """Per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside an
     occurrence of ``window`` consecutive words of an item), ``n_items`` and
     ``item_ids`` (sorted; the items with such windows), and ``n_near_items``
-    (items of which at least ``near`` words in a window are in place).
+    (items of which at least ``near`` words in a window are in place, among
+    them its rarest words that the corpus has).
 
     An item with fewer words than ``window`` is one window; one without words
     has none.  A null text has no words.  Items with the same id count as
@@ -105,7 +121,7 @@ def find_passages(
     """
     words = passages(benchmark, window, benchmark_text, item_id)
     index = build_index(docs, words.select("token").distinct(), text, doc_id)
-    found = saved(matches(index, words).where(F.col("in_place") >= F.least("width", F.lit(near))))
+    found = saved(matches(index, words, near))
     exact = found.where("in_place = width").select(
         "doc_id", "item_id", (F.col("start") + F.col("offset")).alias("begin"), (F.col("start") + F.col("offset") + F.col("width")).alias("end")
     )

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_BYTES = 8 << 20
 _ASKED = "bucket long, batch long, round int, names binary"
@@ -118,15 +119,18 @@ def _length(data: bytes) -> int:
 
 
 def compare(
-    docs: DataFrame, steps: Callable[[pa.Table], Steps], rounds: int, schema: str,
+    docs: DataFrame, steps: Callable[[pa.Table], Steps], rounds: int, results: StructType,
     text: str = "text", batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Run ``steps`` over all batches of ``docs`` for that many rounds; returns
-    the rows of its results, which have ``schema``.
+    """Run ``steps`` over all batches of ``docs`` for that many rounds.
 
-    ``steps`` gets a table with the columns of ``docs``.  The batch of a row
-    depends on its values only.  All rounds read one shuffle of the texts.
+    ``steps`` gets a table with the columns of ``docs`` and returns it with
+    the columns ``results`` after them, which replace columns of the same
+    name.  The batch of a row depends on its values only.  All rounds read
+    one shuffle of the texts.
     """
+    docs = docs.drop(*results.names)
+    schema = StructType([*docs.schema, *results])
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     count = total // batch_bytes + 1
     simple = [c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]

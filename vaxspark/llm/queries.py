@@ -17,6 +17,7 @@ from vaxspark.llm import (
     quality_classifier,
     quality_rules,
     simhash,
+    toxicity,
     word_repeats,
 )
 from vaxspark.llm.labelled import held_out
@@ -76,6 +77,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of each document, learned from four fifths of the labels."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    unseen = held_out(F.col("doc_id"), parts=5, part=0)
+    labels = read(spark, tables_dir, "labels").where(~unseen).select("doc_id", F.col("toxic").alias("label"))
+    scored = docs.select("doc_id", unseen.alias("held_out"), toxicity.score(F.col("text"), toxicity.fit(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learned from three quarters of them."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")

@@ -11,7 +11,7 @@ from vaxspark.session import checkpoint_root, work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Most rows of a lookup table that is sent to every executor.
-BROADCAST_ROWS = 20_000
+BROADCAST_ROWS = 100_000
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

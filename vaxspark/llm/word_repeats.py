@@ -10,8 +10,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from vaxspark.llm.exchange import Steps, compare
+from vaxspark.llm.exchange import BATCH_BYTES, Steps, compare
 from vaxspark.llm.hashing import BYTE_VALUES, Substrings, joined, mixed, powers
 
 #: ASCII white space separates words.
@@ -64,14 +65,15 @@ def _steps(docs: pa.Table, window: int, text: str) -> Steps:
         stay = np.flatnonzero(~gone[i:j]) + i
         kept.append(b" ".join([data[a:b].tobytes() for a, b in zip(starts[stay], ends[stay])]))
     removed = np.concatenate([[0], np.cumsum(gone)])
-    results = {"n_words": last - first, "n_removed": removed[last] - removed[first], "kept": pa.array(kept, pa.binary()).cast(pa.string())}
+    results = {"n_words": last - first, "n_removed": removed[last] - removed[first], "kept": [k.decode() for k in kept]}
     for name, column in results.items():
-        docs = docs.drop_columns([name]) if name in docs.column_names else docs
-        docs = docs.append_column(name, pa.array(column) if isinstance(column, np.ndarray) else column)
+        docs = docs.append_column(name, pa.array(column))
     yield docs
 
 
-def without_repeats(docs: DataFrame, window: int = 35, text: str = "text") -> DataFrame:
+def without_repeats(
+    docs: DataFrame, window: int = 35, text: str = "text", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept``, the words that
     stay, joined by one space.
 
@@ -80,7 +82,5 @@ def without_repeats(docs: DataFrame, window: int = 35, text: str = "text") -> Da
     input and never cross texts.  A null text has no words and keeps an empty
     text.  Columns of ``docs`` named like a result are replaced.
     """
-    results = ("n_words long", "n_removed long", "kept string")
-    taken = docs.drop(*(r.split()[0] for r in results))
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in taken.schema), *results])
-    return compare(taken, lambda rows: _steps(rows, window, text), 1, schema, text)
+    results = StructType.fromDDL("n_words long, n_removed long, kept string")
+    return compare(docs, lambda rows: _steps(rows, window, text), 1, results, text, batch_bytes)
