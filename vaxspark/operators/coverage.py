@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark import presets
@@ -156,21 +156,30 @@ def summary_metrics(prepared: DataFrame, days: int = presets.CAMPAIGN_DAYS) -> D
     """One-row campaign summary.
 
     The daily mean divides by ``days`` whatever the data spans; rounding is
-    half to even; sex shares count NULL sex in the denominator.
+    half to even; sex shares count NULL sex in the denominator.  Doses are
+    counted per state and municipality first, so that the distinct counts see
+    one row for each of these.
     """
-    n = F.count(F.lit(1))
+    places = prepared.groupBy(UF, "co_municipio_paciente").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("nu_idade_paciente").alias("ages"),
+        F.count("nu_idade_paciente").alias("aged"),
+        F.count_if(F.col("tp_sexo_paciente") == "F").alias("f"),
+        F.count_if(F.col("tp_sexo_paciente") == "M").alias("m"),
+    )
+    n = F.coalesce(F.sum("n"), F.lit(0))
 
-    def share(code):
-        return F.bround(F.try_divide(F.count_if(F.col("tp_sexo_paciente") == code), n) * 100, 1)
+    def share(count: str) -> Column:
+        return F.bround(F.try_divide(F.sum(count) * 100, n), 1)
 
-    return prepared.agg(
+    return places.agg(
         n.alias("total_doses"),
         F.bround(n / days, 0).alias("media_diaria"),
         F.count_distinct(UF).alias("ufs_atendidas"),
         F.count_distinct("co_municipio_paciente").alias("municipios_atendidos"),
-        F.bround(F.avg("nu_idade_paciente"), 1).alias("media_idade"),
-        share("F").alias("pct_feminino"),
-        share("M").alias("pct_masculino"),
+        F.bround(F.try_divide(F.sum("ages"), F.sum("aged")), 1).alias("media_idade"),
+        share("f").alias("pct_feminino"),
+        share("m").alias("pct_masculino"),
     )
 
 

@@ -64,10 +64,11 @@ def add_age_band(df: DataFrame) -> DataFrame:
 
 
 def add_region(df: DataFrame, state_dim: DataFrame, state_column: str = "sg_uf_paciente") -> DataFrame:
-    """``regiao`` of the exactly equal state code; NULL for unknown codes."""
-    regions = state_dim.select(
-        F.col("sg_uf_paciente").alias("__state"), F.col("regiao").alias("__regiao")
-    )
+    """``regiao`` of the exactly equal state code; NULL for unknown codes.
+
+    One region per code is guaranteed by an aggregate, so that Spark drops
+    the join where a query doesn't use the region."""
+    regions = state_dim.groupBy(F.col("sg_uf_paciente").alias("__state")).agg(F.min("regiao").alias("__regiao"))
     joined = df.join(regions, F.col(state_column) == F.col("__state"), "left")
     return joined.withColumn("regiao", F.col("__regiao")).drop("__state", "__regiao")
 

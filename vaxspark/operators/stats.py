@@ -134,13 +134,13 @@ def join_state_admissions(state_doses: DataFrame, admissions: DataFrame) -> Data
     )
 
 
-def top_gap_states(coverage: DataFrame, state_admissions: DataFrame, top_n: int = 10) -> DataFrame:
-    """The ``top_n`` states by gap score, with their coverage per 100,000."""
-    rows = coverage.join(state_admissions.select(UF, "total_internacoes"), on=UF, how="left").fillna(
-        0, subset=["total_internacoes"]
-    )
+def top_gap_states(coverage: DataFrame, admissions: DataFrame, top_n: int = 10) -> DataFrame:
+    """The ``top_n`` states by gap score, with their coverage per 100,000.
+
+    ``coverage`` has one row per state with its dose total, so the admissions
+    join it without another read of the doses."""
     return (
-        score_gaps(rows)
+        score_gaps(join_state_admissions(coverage, admissions))
         .orderBy(F.col("gap_score").desc(), F.col(UF).asc())
         .limit(top_n)
         .select(UF, "cobertura_100k", "gap_score")

@@ -21,6 +21,7 @@ from vaxspark.operators.coverage import count_doses
 from vaxspark.operators.outcomes import admissions_state_month, deaths_state_month, join_outcomes
 from vaxspark.operators.prepare import prepare_doses
 from vaxspark.operators.stats import score_gaps
+from vaxspark.session import checkpoint_root
 from vaxspark.sources import raw as raw_sources
 from vaxspark.sources.raw import in_folders
 from vaxspark.sources.results_csv import RUN_YEAR, read_results_csv, write_results_csv
@@ -89,6 +90,14 @@ def crosstab_plan(
     return crosstab(prepared_for_run(spark, src, years, states), admissions, deaths)
 
 
+def export_results(
+    spark: SparkSession, src: Sources, results: str, years: Sequence[int] = presets.RUN_YEARS
+) -> None:
+    """Write the crosstab's results files straight from the raw tables,
+    without keeping the prepared doses."""
+    write_results_csv(crosstab_plan(spark, src, years), results, years)
+
+
 def run_crosstab(
     spark: SparkSession,
     src: Sources,
@@ -97,6 +106,7 @@ def run_crosstab(
     years: Sequence[int] = presets.RUN_YEARS,
     states: Sequence[str] | None = None,
     from_store: bool = False,
+    outcomes: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Run the crosstab job and return its results files read back.
 
@@ -105,13 +115,14 @@ def run_crosstab(
     then counted from the store (stored ``ano`` = run year), the outcomes from
     their raw folders, and each run year is written as one CSV file with one
     header, replacing that year's earlier file.  With ``states`` only those
-    folder states are read, as in a one-state run.
+    folder states are read, as in a one-state run.  ``outcomes`` are the
+    admission and death counts, if they are known already.
     """
     if not from_store:
-        write_prepared(prepared_for_run(spark, src, years, states), store)
+        write_prepared(prepared_for_run(spark, src, years, states), store, _text(states), _text(years))
     prepared = read_prepared(spark, store, _text(states), _text(years))
-    admissions, deaths = outcome_counts_for_run(spark, src, years, states)
-    write_results_csv(crosstab(prepared, admissions, deaths), results)
+    admissions, deaths = outcomes or outcome_counts_for_run(spark, src, years, states)
+    write_results_csv(crosstab(prepared, admissions, deaths), results, years)
     return read_results_csv(spark, results, years, keep_run_year=True).drop("mes_ano")
 
 
@@ -131,13 +142,15 @@ def state_report(
     before their join with doses, so admissions in months without doses
     still count here.
     """
-    table = run_crosstab(spark, src, store, results, years, states)
+    checkpoint_root(spark)
+    admissions, deaths = outcome_counts_for_run(spark, src, years, states)
+    admissions = admissions.checkpoint()
+    table = run_crosstab(spark, src, store, results, years, states, outcomes=(admissions, deaths))
     doses = (
         table.where(F.col(UF).isNotNull())
         .groupBy(RUN_YEAR, UF)
         .agg(F.sum("total_doses").alias("total_doses"))
     )
-    admissions, _ = outcome_counts_for_run(spark, src, years, states)
     per_state = admissions.groupBy(RUN_YEAR, UF).agg(F.sum("internacoes").alias("total_internacoes"))
     totals = doses.join(per_state, on=[RUN_YEAR, UF], how="left").fillna(0, subset=["total_internacoes"])
     return score_gaps(totals, scope=[RUN_YEAR]).orderBy(

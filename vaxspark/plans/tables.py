@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vaxspark import presets
-from vaxspark.operators import coverage, outcomes, prepare, results, stats
+from vaxspark.operators import coverage, monitoring, outcomes, prepare, results, stats
 from vaxspark.plans import crosstab as xt
 from vaxspark.plans.panels import cohort_panels as panels_of
 from vaxspark.session import work_dir
 from vaxspark.sources import raw as rs
-from vaxspark.sources.results_csv import read_results_csv
-from vaxspark.sources.store import cohort_from_store, read_prepared, write_prepared
+from vaxspark.sources.quarantine import read_quarantine, split_faulty
+from vaxspark.sources.results_csv import export_csv, read_export, read_results_csv
+from vaxspark.sources.store import fill_store, read_prepared, write_prepared
 
 # Parameters of the example runs.
 COHORT_REGION = "Sudeste"
@@ -424,12 +425,38 @@ def join_state_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_gap_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten states with the highest gap score and their coverage."""
-    prepared = prepared_doses(spark, tables_dir)
-    cov = coverage.coverage_by_state(prepared, state_dim(spark, tables_dir))
-    adm = stats.join_state_admissions(
-        coverage.doses_state(prepared), outcomes.admissions_state_month(admission_acts(spark, tables_dir))
+    covered = coverage.coverage_by_state(prepared_doses(spark, tables_dir), state_dim(spark, tables_dir))
+    return stats.top_gap_states(covered, outcomes.admissions_state_month(admission_acts(spark, tables_dir)))
+
+
+# Monitoring --------------------------------------------------------------------
+
+def coverage_outcome_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether states with more coverage have fewer outcomes in the months that follow."""
+    return monitoring.coverage_outcome_lag(
+        coverage.doses_state_month(prepared_doses(spark, tables_dir)),
+        outcomes.admissions_state_month(admission_acts(spark, tables_dir)),
+        outcomes.deaths_state_month(death_records(spark, tables_dir)),
+        state_dim(spark, tables_dir),
     )
-    return stats.top_gap_states(cov, adm)
+
+
+def low_uptake_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priority groups that each state vaccinates least compared with the country."""
+    return monitoring.low_uptake_groups(prepared_doses(spark, tables_dir), state_dim(spark, tables_dir))
+
+
+def municipality_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipalities by few doses combined with many influenza stays."""
+    return monitoring.municipality_priorities(
+        prepared_doses(spark, tables_dir), admission_stays(spark, tables_dir), death_records(spark, tables_dir)
+    )
+
+
+def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many months doses take to reach the national registry, by state and month."""
+    raw, dim = raw_doses(spark, tables_dir), state_dim(spark, tables_dir)
+    return monitoring.reporting_completeness(prepare.prepare_doses(raw, dim, keep=("dt_entrada_rnds",)))
 
 
 # Scans -------------------------------------------------------------------------
@@ -505,7 +532,7 @@ def store_prepared(spark: SparkSession, tables_dir: str, store: str) -> None:
     """Prepare every raw dose row and store it by folder year and state."""
     src = _src(tables_dir)
     raw = rs.read_doses(spark, src.doses)
-    write_prepared(prepare.prepare_doses(raw, rs.read_state_dim(spark, src.state_dim), keep=("ano", "uf")), store)
+    write_prepared(prepare.prepare_doses(raw, rs.read_state_dim(spark, src.state_dim), keep=("ano", "uf")), store, None, None)
 
 
 def write_prepared_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -515,26 +542,47 @@ def write_prepared_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_prepared(spark, run)
 
 
+def quarantine_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split influenza dose records into a clean store and a quarantine, and
+    return the quarantine."""
+    store = work_dir(spark, "checked-doses")
+    split_faulty(monitoring.faulty_documents(raw_doses(spark, tables_dir), state_dim(spark, tables_dir)), store)
+    return read_quarantine(spark, store).select(
+        "co_documento", "ano", "uf", "dt_vacina", "nu_idade_paciente", "sg_uf_paciente", *monitoring.FAULTS, "copias"
+    )
+
+
 def export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crosstab written as one CSV file per run year, read back."""
     run = work_dir(spark, "export-results")
-    xt.run_crosstab(spark, _src(tables_dir), f"{run}/prepared", f"{run}/results")
-    return read_results_csv(spark, f"{run}/results", keep_run_year=True).drop("mes_ano")
+    xt.export_results(spark, _src(tables_dir), run)
+    return read_results_csv(spark, run, keep_run_year=True).drop("mes_ano")
+
+
+def export_consolidated_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results of both run years in one CSV file for download, read back."""
+    run = work_dir(spark, "consolidated")
+    xt.export_results(spark, _src(tables_dir), f"{run}/years")
+    table = read_results_csv(spark, f"{run}/years", presets.RUN_YEARS)
+    export_csv(table, f"{run}/file")
+    return read_export(spark, f"{run}/file", table.schema)
 
 
 def load_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly results files read back, stacked, with month labels."""
     run = work_dir(spark, "load-results")
-    xt.run_crosstab(spark, _src(tables_dir), f"{run}/prepared", f"{run}/results")
-    return read_results_csv(spark, f"{run}/results", presets.RUN_YEARS)
+    xt.export_results(spark, _src(tables_dir), run)
+    return read_results_csv(spark, run, presets.RUN_YEARS)
+
 
+def cohort_panels(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Dashboard refresh over every state and both campaign years.
 
-def cohort_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dashboard refresh over every state and both campaign years."""
-    run = work_dir(spark, "cohort-panels")
+    ``store`` keeps prepared rows from one refresh to the next; without it,
+    this refresh has a new one."""
     src = _src(tables_dir)
-    cohort = cohort_from_store(
-        spark, f"{run}/prepared", src.doses, rs.read_state_dim(spark, src.state_dim),
+    cohort = fill_store(
+        spark, store or work_dir(spark, "cohort-panels"), src.doses, rs.read_state_dim(spark, src.state_dim),
         presets.STATE_CODES, presets.RUN_YEARS,
     )
     return panels_of(prepare.filter_cohort(cohort))

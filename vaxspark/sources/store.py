@@ -1,8 +1,9 @@
 """The prepared dose store: prepared rows partitioned by folder year and state.
 
 Writes use dynamic partition overwrite, so a run replaces exactly the
-``(ano, uf)`` partitions it produces and leaves the others alone; repeating a
-run changes nothing.  On a Hive-partitioned raw layout a scan task reads
+``(ano, uf)`` partitions it covers and leaves the others alone; repeating a
+run changes nothing.  A covered partition that no longer has any rows is
+replaced by one blank row, which readers leave out.  On a Hive-partitioned raw layout a scan task reads
 splits of files from one folder, or packs a few small files of neighbouring
 folders, so it writes into one or a few store partitions and the write needs
 no shuffle.
@@ -28,9 +29,36 @@ def _is_missing_path(error: AnalysisException) -> bool:
     return (error.getCondition() or "") == "PATH_NOT_FOUND"
 
 
-def write_prepared(prepared: DataFrame, path: str) -> None:
+def _stored_pairs(spark: SparkSession, path: str, states: Sequence[str] | None, years: Sequence[object] | None) -> set[tuple[str, str]]:
+    """The ``(ano, uf)`` pairs that the store has; none if it doesn't exist."""
+    if states is not None and not states:
+        return set()
+    try:
+        store = in_folders(spark.read.schema(schemas.PREPARED_STORE).parquet(path), states, years)
+        return {(r["ano"], r["uf"]) for r in store.select(*STORE_KEYS).distinct().collect()}
+    except AnalysisException as error:
+        if not _is_missing_path(error):
+            raise
+        return set()
+
+
+def write_prepared(
+    prepared: DataFrame,
+    path: str,
+    states: Sequence[str] | None = (),
+    years: Sequence[object] | None = (),
+) -> None:
     """Store prepared rows that carry their folder keys ``ano`` and ``uf``,
-    replacing only the partitions present in ``prepared``."""
+    replacing the partitions present in ``prepared``.
+
+    ``states`` and ``years`` name the folders that ``prepared`` was made from;
+    None stands for all.  Stored partitions of these folders that got no rows
+    this time are emptied.  By default, none are.
+    """
+    stored = _stored_pairs(prepared.sparkSession, path, states, years)
+    if stored:
+        blank = prepared.sparkSession.createDataFrame(sorted(stored), "ano string, uf string")
+        prepared = prepared.unionByName(blank, allowMissingColumns=True)
     (
         prepared.select(*schemas.PREPARED_STORE.fieldNames())
         .write.mode("overwrite")
@@ -49,7 +77,7 @@ def read_prepared(
     """Stored prepared rows of the chosen folder states and years (partition
     pruning keeps the others unread)."""
     store = spark.read.schema(schemas.PREPARED_STORE).parquet(path)
-    return in_folders(store, states, years)
+    return in_folders(store, states, years).where(F.col("ds_vacina").isNotNull())
 
 
 def _pairs_predicate(pairs: set[tuple[str, str]]) -> Column:
@@ -60,6 +88,25 @@ def _pairs_predicate(pairs: set[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a | b, terms)
 
 
+def fill_store(
+    spark: SparkSession,
+    store_path: str,
+    raw_root: str,
+    state_dim: DataFrame,
+    states: Sequence[str],
+    years: Sequence[object],
+) -> DataFrame:
+    """Prepare and store the chosen ``(ano, uf)`` pairs that the store lacks,
+    and return all chosen pairs from the store.  A later call with the same
+    store reads no raw row of a pair that had any."""
+    raw = in_folders(read_doses(spark, raw_root), states, years)
+    stored = _stored_pairs(spark, store_path, states, years)
+    missing = raw.where(~_pairs_predicate(stored)) if stored else raw
+    if len(stored) < len(set(states)) * len(set(years)):
+        write_prepared(prepare_doses(missing, state_dim, keep=STORE_KEYS), store_path)
+    return read_prepared(spark, store_path, states, years)
+
+
 def cohort_from_store(
     spark: SparkSession,
     store_path: str,
@@ -80,15 +127,8 @@ def cohort_from_store(
     years = [str(y) for y in years]
     if not states or not years:
         return spark.createDataFrame([], schemas.PREPARED_STORE)
-    try:
-        stored = read_prepared(spark, store_path, states, years)
-        pairs = {(r["ano"], r["uf"]) for r in stored.select(*STORE_KEYS).distinct().collect()}
-    except AnalysisException as error:
-        if not _is_missing_path(error):
-            raise
-        stored, pairs = None, set()
-
-    parts = [stored] if pairs else []
+    pairs = _stored_pairs(spark, store_path, states, years)
+    parts = [read_prepared(spark, store_path, states, years)] if pairs else []
     raw = in_folders(read_doses(spark, raw_root), states, years)
     if pairs:
         raw = raw.where(~_pairs_predicate(pairs))

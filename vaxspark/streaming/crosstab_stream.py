@@ -13,12 +13,15 @@ doses), no stream-stream join is needed.
 
 Progress (files seen and aggregation state) lives in the checkpoint folder,
 so a restart resumes without losing or re-counting a file.  Every micro-batch
-rewrites the current table (complete mode); the table is bounded by the key
-domain, and a replayed batch rewrites the same result.
+writes the whole table (complete mode, bounded by the key domain) to a folder
+of its own, and then adds a line to a log that names this folder.  Readers
+take the folder of the newest line, so a batch that stops midway leaves the
+table before it readable.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,9 +64,16 @@ def _outcome_rows(df: DataFrame, diagnosis: str, date: str, fmt: str) -> DataFra
     return dated.withColumn("sg_uf_paciente", F.col("uf")).dropna(subset=["ano", *KEY])
 
 
-def _overwrite(path: str, keep: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def publish(path: str, keep: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Write each batch as a new version of the table under ``path``, then log it."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        keep(batch).write.mode("overwrite").parquet(path)
+        version = f"{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+        keep(batch).write.parquet(f"{path}/versions/{version}")
+        line = batch.sparkSession.range(1).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(version).alias("version"), F.current_timestamp().alias("written")
+        )
+        line.write.mode("append").parquet(f"{path}/log")
 
     return write
 
@@ -72,7 +82,7 @@ def _start(aggregated: DataFrame, output: str, checkpoint: str, keep, available_
     writer = (
         aggregated.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite(output, keep))
+        .foreachBatch(publish(output, keep))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -128,5 +138,7 @@ def start_crosstab(
 
 
 def read_current(spark: SparkSession, output: str, schema) -> DataFrame:
-    """The table a stream keeps current, as last written."""
-    return spark.read.schema(schema).parquet(output)
+    """The table a stream keeps current, as last written in full."""
+    log = spark.read.schema("batch_id bigint, version string, written timestamp").parquet(f"{output}/log")
+    newest = log.orderBy(F.desc("batch_id"), F.desc("written")).first()
+    return spark.read.schema(schema).parquet(f"{output}/versions/{newest['version']}")
