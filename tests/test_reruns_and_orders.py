@@ -47,15 +47,15 @@ def test_results_files_with_other_headers(spark, scratch):
         read_results_csv(spark, str(scratch / "r"))
 
 
-def withdraw(spark, tables_dir, folder, condition) -> xt.Sources:
+def withdraw(spark, tables_dir, folder, condition: str) -> xt.Sources:
     """A copy of the tables without the doses that match ``condition``."""
     src = xt.Sources.in_folder(tables_dir)
     doses = rs.read_doses(spark, src.doses)
-    doses.where(~condition).write.parquet(f"{folder}/doses")
+    doses.where(f"NOT ({condition})").write.parquet(f"{folder}/doses")
     return xt.Sources(f"{folder}/doses", src.admissions, src.deaths, src.state_dim, src.stays)
 
 
-@pytest.mark.parametrize("condition", [(F.col("uf") == "AC") & (F.col("ano") == "2025"), F.col("ano") == "2026"])
+@pytest.mark.parametrize("condition", ["uf = 'AC' AND ano = '2025'", "ano = '2026'"])
 def test_a_rerun_forgets_withdrawn_folders(spark, data_dir, scratch, condition):
     tables_dir, store, results = str(data_dir / "sf0.001"), str(scratch / "store"), str(scratch / "results")
     xt.run_crosstab(spark, xt.Sources.in_folder(tables_dir), store, results)
@@ -69,7 +69,7 @@ def test_a_one_state_run_leaves_other_partitions(spark, data_dir, scratch):
     tables_dir, store = str(data_dir / "sf0.001"), str(scratch / "store")
     xt.run_crosstab(spark, xt.Sources.in_folder(tables_dir), store, str(scratch / "r1"))
     others = rows_of(read_prepared(spark, store).where("uf != 'AC'"))
-    src = withdraw(spark, tables_dir, scratch, F.lit(True))
+    src = withdraw(spark, tables_dir, scratch, "true")
     assert xt.run_crosstab(spark, src, store, str(scratch / "r2"), [2025], ["AC"]).count() == 0
     assert same_rows(rows_of(read_prepared(spark, store).where("uf != 'AC'")), others)
     assert read_prepared(spark, store, ["AC"], ["2025"]).count() == 0

@@ -65,7 +65,8 @@ def coverage_outcome_lag(
     )
     pairs = rates.select(UF, "month", outcome.alias("o")).select(UF, "month", "o.*").join(reached, [UF, "month"])
     varies = (F.min("coverage") < F.max("coverage")) & (F.min("rate") < F.max("rate")) & (F.count(F.lit(1)) >= 3)
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("coverage", "rate")))
+    spread = F.stddev_pop("coverage") * F.stddev_pop("rate")
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop("coverage", "rate"), spread)))
     return (
         pairs.groupBy("desfecho", "month", "defasagem")
         .agg(F.count(F.lit(1)).alias("n"), F.when(varies, r).alias("r"))
