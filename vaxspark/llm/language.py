@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark.llm.labelled import features_of
+from vaxspark.llm.tables import saved, small_side
 
 #: Most texts of each language to learn from.
 ROWS_PER_LANGUAGE = 600
@@ -105,8 +106,12 @@ def fit(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> Model:
     letter don't count, and at most ``rows`` texts of each language are used,
     those whose ids have the smallest hashes."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", F.col("lang").alias("label"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    known = saved(known.withColumn("draw", F.xxhash64("doc_id")))
+    # About twice the rows needed pass by their hash, so that ranking never gathers a whole language.
+    share = small_side(known.groupBy("label").agg((F.lit(2.0 * rows) / F.count(F.lit(1))).alias("share")))
+    some = known.join(share, "label").where(F.col("draw") / 2.0**63 < 2 * F.col("share") - 1)
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
+    chosen = some.withColumn("place", place).where(F.col("place") <= rows).select("doc_id", "label")
     x, y = features_of(docs, chosen, triples)
     languages = sorted(set(y))
     families = np.array([family(code) for code in y])
