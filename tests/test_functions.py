@@ -1,6 +1,7 @@
 """Column expressions on small rows built here, including odd values.
 
-Every value here is made up for the tests; none comes from a real record.
+No value comes from a real record.  The ages, dates and diagnosis codes cover
+the cases that the expressions are expected to handle.
 """
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ def test_period_filter_is_pushed_and_columns_pruned(spark, tables_dir):
     text = formatted(tables.doses_state_month(spark, tables_dir))
     assert "PushedFilters: [IsNotNull(dt_vacina), GreaterThanOrEqual(dt_vacina,2025-05-01), LessThanOrEqual(dt_vacina,2026-05-31)]" in text
     assert "ReadSchema: struct<dt_vacina:string,ds_vacina:string,sg_uf_paciente:string>" in text
-    assert "BroadcastHashJoin" in text
+    assert "Join" not in text  # the region isn't used
     assert "partial_count" in text
 
 
@@ -51,10 +51,14 @@ def test_diagnosis_prefix_reaches_the_scan(spark, tables_dir):
     assert "StringStartsWith(SP_CIDPRI,J10)" in text and "StringStartsWith(SP_CIDPRI,J11)" in text
 
 
-def test_outcome_joins_become_broadcasts_once_measured(spark, tables_dir):
+def test_state_dimension_is_broadcast(spark, tables_dir):
+    assert "BroadcastHashJoin" in formatted(tables.region_timeline(spark, tables_dir).where("total_doses > 0"))
+
+
+def test_outcome_joins_become_broadcasts_once_measured(spark, data_dir):
     from vaxspark.plans import crosstab as xt
 
-    df = xt.crosstab_plan(spark, xt.Sources.in_folder(tables_dir))
+    df = xt.crosstab_plan(spark, xt.Sources.in_folder(str(data_dir / "sf0.01")))
     df.collect()
     final = formatted(df).split("== Initial Plan ==")[0]
     assert final.count("BroadcastHashJoin LeftOuter") == 2
