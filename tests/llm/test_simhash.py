@@ -51,7 +51,19 @@ def test_links_between_random_fingerprints(spark):
     signed = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
     table = spark.createDataFrame(list(enumerate(signed)), "node long, fp long")
     want = sorted((a, b) for b, y in enumerate(signed) for a, x in enumerate(signed[:b]) if ((x ^ y) % (1 << 64)).bit_count() <= 4)
-    assert sorted(map(tuple, simhash.links(table, 4).collect())) == want
+    assert sorted(map(tuple, simhash.links(table, 4, all_pairs=True).collect())) == want
+    nodes = list(range(len(signed)))
+    some = list(map(tuple, simhash.links(table, 4).collect()))
+    assert groups(some, nodes) == groups(want, nodes)
+
+
+def test_close_fingerprints_get_few_links(spark):
+    """All fingerprints within one bit of a centre are near each other."""
+    ball = [0, *(1 << b for b in range(63))]
+    table = spark.createDataFrame(list(enumerate(ball)), "node long, fp long")
+    found = list(map(tuple, simhash.links(table, 4).collect()))
+    assert len(found) < 3 * len(ball) < len(ball) * (len(ball) - 1) / 2
+    assert set(groups(found, list(range(64))).values()) == {0}
 
 
 def test_components_of_chains_and_stars(spark):

@@ -74,25 +74,52 @@ def _mask(block: int, blocks: int) -> int:
     return mask - (1 << BITS) if mask >= 1 << (BITS - 1) else mask
 
 
-def links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+def _keyed(table: DataFrame, masks: list[int]) -> DataFrame:
+    """A row for each fingerprint and mask, with the bits under the mask."""
+    keys = F.array(*(F.struct(F.lit(k).alias("no"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for k, m in enumerate(masks)))
+    return table.withColumn("key", F.explode(keys)).select("*", "key.no", "key.bits").drop("key")
+
+
+def _differing(a: str, b: str) -> Column:
+    return F.col(a).bitwiseXOR(F.col(b))
+
+
+def _hubs(table: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
+    """``(node, hub)``: the smallest fingerprint near each node among those
+    that are the smallest of a key; nodes near none are left out."""
+    keyed = _keyed(table.select("node", "fp"), masks)
+    smallest = keyed.groupBy("no", "bits").agg(F.min(F.struct("fp", "node")).alias("lead"))
+    near = keyed.join(smallest, ["no", "bits"]).where(F.bit_count(_differing("fp", "lead.fp")).between(1, max_bits))
+    return near.groupBy("node").agg(F.min("lead").alias("lead")).select("node", F.col("lead.node").alias("hub"))
+
+
+def links(fingerprints: DataFrame, max_bits: int, all_pairs: bool = False) -> DataFrame:
     """Pairs ``(a, b)`` of the nodes of ``fingerprints(node, fp)``, which are
-    distinct, that differ in 1 to ``max_bits`` bits, each once."""
+    distinct, that differ in 1 to ``max_bits`` bits.
+
+    Many fingerprints close to each other would give a pair for any two of
+    them.  So each is linked to a hub nearby first, and two with the same hub
+    aren't paired.  This leaves the connected components as they are.  With
+    ``all_pairs``, every pair is returned once.
+    """
     blocks = _blocks(fingerprints.count(), max_bits)
     chosen = list(combinations(range(blocks), blocks - max_bits))
     masks = [reduce(lambda x, b: x | _mask(b, blocks), keys, 0) for keys in chosen]
     distances = [F.bit_count(F.col("fp").bitwiseXOR(F.xxhash64(F.lit(i)))).cast("byte").alias(f"d{i}") for i in range(PIVOTS)]
-    table = fingerprints.select("node", "fp", *distances)
-    keys = F.array(*(F.struct(F.lit(k).alias("no"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for k, m in enumerate(masks)))
-    keyed = table.withColumn("key", F.explode(keys)).select("*", "key.no", "key.bits").drop("key")
-    a, b = keyed.alias("a"), keyed.alias("b")
-    differing = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
+    table = fingerprints.select("node", "fp", F.col("node").alias("hub"), *distances)
+    if not all_pairs:
+        hubs = saved(_hubs(table, masks, max_bits))
+        table = table.drop("hub").join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
+    keyed = _keyed(table, masks)
+    a, b, differing = keyed.alias("a"), keyed.alias("b"), _differing("a.fp", "b.fp")
     near_pivots = reduce(and_, (F.abs(F.col(f"a.d{i}") - F.col(f"b.d{i}")) <= max_bits for i in range(PIVOTS)))
     first_key = F.coalesce(*(F.when(differing.bitwiseAND(F.lit(m)) == 0, F.lit(k)) for k, m in enumerate(masks)))
-    return a.join(
+    pairs = a.join(
         b,
         (F.col("a.no") == F.col("b.no")) & (F.col("a.bits") == F.col("b.bits")) & (F.col("a.fp") < F.col("b.fp"))
-        & near_pivots & (F.bit_count(differing) <= max_bits) & (first_key == F.col("a.no")),
+        & (F.col("a.hub") != F.col("b.hub")) & near_pivots & (F.bit_count(differing) <= max_bits) & (first_key == F.col("a.no")),
     ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    return pairs if all_pairs else pairs.union(hubs)
 
 
 def near_duplicates(
