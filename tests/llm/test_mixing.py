@@ -35,8 +35,7 @@ def test_targets_and_copies(spark):
         assert {r["source_size"] for r in mine} == {size}
         assert {round(r["target"], 6) for r in mine} == {round(want[source], 6)}
         assert max(r["copies"] for r in mine) <= 3
-        if size >= 400:
-            assert sum(r["copies"] for r in mine) == pytest.approx(want[source], rel=0.15)
+        assert sum(r["copies"] * r["size"] for r in mine) == pytest.approx(want[source], rel=0.05, abs=1)
     again = mix(docs.repartition(7), (5, 2, 1)).collect()
     assert sorted(map(str, found)) == sorted(map(str, again))
 

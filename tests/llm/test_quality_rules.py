@@ -44,7 +44,7 @@ def test_rules_reject_junk_and_keep_prose(spark):
 
 
 def test_cheap_and_selective_rules_go_first(spark):
-    docs = quality_rules.counts(spark.range(50).select("id", F.lit(prose(50, 1)).alias("text")))
+    docs = spark.range(50).select("id", F.lit(prose(50, 1)).alias("text"))
     rules = [quality_rules.Rule("never", F.lit(False)), quality_rules.Rule("always", F.lit(True))]
     assert [r.name for r in quality_rules.cascade_order(docs, rules)] == ["always", "never"]
 

@@ -4,19 +4,21 @@ Each source gets a share of all words by its weight, at most ``max_repeats``
 times its own size; what it can't take goes to the others by weight.  A
 document is then taken ``floor(rate)`` times, and once more with probability
 equal to the fraction, drawn from a hash of the document and a seed, so that
-reruns agree.
+reruns agree.  Few long documents can take a draw far from its target, so
+several seeds are tried and each source uses the one that comes closest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark.llm.tables import saved, small_side, word_count
 
 RESULTS = ("size", "source_size", "target", "copies")
+SEEDS = 16
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
@@ -45,7 +47,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: floa
 
 
 def mix(
-    docs: DataFrame, weights: Sequence[float], max_repeats: float = 3.0, seed: int = 17,
+    docs: DataFrame, weights: Sequence[float], max_repeats: float = 3.0, first_seed: int = 17,
     text: str = "text", doc_id: str = "doc_id", source: str = "source",
 ) -> DataFrame:
     """Every document with its ``size`` in words, its source's ``source_size``
@@ -59,14 +61,21 @@ def mix(
     totals = sized.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(totals, weights, max_repeats)).withColumnRenamed("source", "_mixed_source")
     rate = F.least(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(float(max_repeats)))
-    whole = F.floor(rate)
-    draw = F.pmod(F.xxhash64(F.col(doc_id), F.col("size"), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    copies = F.coalesce(whole + (draw < rate - whole).cast("long"), F.lit(0)).cast("long")
-    return (
-        sized.join(small_side(targets), F.col(source).eqNullSafe(F.col("_mixed_source")), "left")
-        .drop("_mixed_source")
-        .withColumn("copies", copies)
-    )
+
+    def copies(seed: Column) -> Column:
+        draw = F.pmod(F.xxhash64(F.col(doc_id), F.col("size"), seed), F.lit(1 << 53)) / F.lit(float(1 << 53))
+        whole = F.floor(rate)
+        return F.coalesce(whole + (draw < rate - whole).cast("long"), F.lit(0)).cast("long")
+
+    def with_targets(rows: DataFrame, by_source: DataFrame) -> DataFrame:
+        return rows.join(small_side(by_source), F.col(source).eqNullSafe(F.col("_mixed_source")), "left")
+
+    seeds = [F.lit(first_seed + i) for i in range(SEEDS)]
+    missed = [F.struct(F.abs(F.sum(F.col("size") * copies(seed)) - F.col("target")), seed.alias("seed")) for seed in seeds]
+    narrow = sized.select(*{source: None, doc_id: None, "size": None})
+    tried = with_targets(narrow, targets).groupBy("_mixed_source", "source_size", "target").agg(F.array_min(F.array(*missed)).alias("best"))
+    chosen = saved(tried.select("_mixed_source", "source_size", "target", F.col("best.seed").alias("_seed")))
+    return with_targets(sized, chosen).withColumn("copies", copies(F.col("_seed"))).drop("_mixed_source", "_seed")
 
 
 def mixed_corpus(docs: DataFrame, weights: Sequence[float], **options) -> DataFrame:

@@ -109,9 +109,9 @@ def counts(docs: DataFrame, text: str = "text", window: int = 8) -> DataFrame:
     )
 
 
-def cascade_order(counted: DataFrame, rules: list[Rule]) -> list[Rule]:
+def cascade_order(docs: DataFrame, rules: list[Rule], text: str = "text") -> list[Rule]:
     """The rules by rejections per second on a sample, best first."""
-    sample = saved(counted.limit(SAMPLE_ROWS))
+    sample = saved(counts(docs.limit(SAMPLE_ROWS), text))
     sample.agg(F.count(F.lit(1))).first()
     gains = []
     for rule in rules:
@@ -133,13 +133,14 @@ def apply_rules(
     texts fail it.  Columns of ``docs`` named like a result are replaced.
     """
     rules = production_rules(text) if rules is None else rules
-    counted = counts(docs.drop("base_failed", "kept", "rejected_by"), text)
+    docs = docs.drop("base_failed", "kept", "rejected_by")
     base = (F.col("n_words") < least_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * most_repeated)
     verdict = F.when(F.col("base_failed"), "base")
-    for rule in cascade_order(counted, rules):
+    for rule in cascade_order(docs, rules, text):
         verdict = verdict.when(rule.rejects, rule.name)
     return (
-        counted.withColumn("base_failed", base)
+        counts(docs, text)
+        .withColumn("base_failed", base)
         .withColumn("rejected_by", verdict)
         .withColumn("kept", F.col("rejected_by").isNull())
     )
