@@ -32,7 +32,8 @@ class Rule(NamedTuple):
 
 def production_rules(text: str = "text") -> list[Rule]:
     """Rules for web prose: markup left over, repeated lines, shouting, a
-    symbol after every word, and words of improbable length."""
+    symbol after every word, and words of improbable length.  The last assumes
+    that spaces part words; leave it out for scripts where they don't."""
     column, words = F.col(text), F.col("n_words")
     capitals = F.regexp_count(column, F.lit(r"\p{Lu}"))
     return [
