@@ -76,7 +76,8 @@ def _cells(data: np.ndarray, text_starts: np.ndarray, text_ends: np.ndarray, wid
         long = strings.of(long_start - begin, long_end - begin) + mixed(anchor - long_start + 1)
         found.append((first + low, last + low, key, mixed(short), mixed(long ^ np.uint64(1))))
     if not found:
-        return {k: np.zeros(0, np.int64 if k in ("first", "last") else np.uint64) for k in ("first", "last", "short", "long")}
+        places, names = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return {"first": places, "last": places, "short": names, "long": names}
     first, last, key, short, long = map(np.concatenate, zip(*found))
     new = np.diff(key, prepend=-1) != 0  # a cell may go on in the next block
     return {"first": first[new], "last": last[np.append(new[1:], True)], "short": short[new], "long": long[new]}

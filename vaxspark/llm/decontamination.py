@@ -52,7 +52,8 @@ def passages(benchmark: DataFrame, window: int, text: str, item_id: str) -> Data
     numbered = saved(items.where(F.size("words") > 0)).withColumn("item", F.monotonically_increasing_id())
     return saved(
         numbered.select(
-            "item", "item_id", F.least(F.size("words"), F.lit(window)).alias("width"), F.posexplode("words").alias("offset", "token")
+            "item", "item_id", F.least(F.size("words"), F.lit(window)).alias("width"),
+            F.posexplode("words").alias("offset", "token"),
         )
     )
 
@@ -122,8 +123,9 @@ def find_passages(
     words = passages(benchmark, window, benchmark_text, item_id)
     index = build_index(docs, words.select("token").distinct(), text, doc_id)
     found = saved(matches(index, words, near))
+    begin = F.col("start") + F.col("offset")
     exact = found.where("in_place = width").select(
-        "doc_id", "item_id", (F.col("start") + F.col("offset")).alias("begin"), (F.col("start") + F.col("offset") + F.col("width")).alias("end")
+        "doc_id", "item_id", begin.alias("begin"), (begin + F.col("width")).alias("end")
     )
     earlier = Window.partitionBy("doc_id").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
     covered_to = F.greatest("begin", F.coalesce(F.max("end").over(earlier), F.lit(0)))

@@ -71,7 +71,9 @@ def _unpacked(data: bytes) -> np.ndarray:
     return bits[: len(bits) - data[0]].astype(bool)
 
 
-def _ask(batch: int, texts: pa.Table, answered: pa.Table | None, steps: Callable[[pa.Table], Steps], buckets: int) -> pa.Table:
+def _ask(
+    batch: int, texts: pa.Table, answered: pa.Table | None, steps: Callable[[pa.Table], Steps], buckets: int
+) -> pa.Table:
     """The next round's names by bucket, and the answers so far, which pass
     through the exchange unchanged under a bucket of their own."""
     answers = _answers(answered) if answered is not None else []
@@ -84,9 +86,11 @@ def _ask(batch: int, texts: pa.Table, answered: pa.Table | None, steps: Callable
     return pa.table(dict(zip(("bucket", "batch", "round", "names"), map(list, zip(*rows)))), schema=_ASKED_ARROW)
 
 
-_ASKED_ARROW = pa.schema([("bucket", pa.int64()), ("batch", pa.int64()), ("round", pa.int32()), ("names", pa.binary())])
+_ASKED_ARROW = pa.schema(
+    {"bucket": pa.int64(), "batch": pa.int64(), "round": pa.int32(), "names": pa.binary()}
+)
 _ANSWERED_ARROW = pa.schema(
-    [("batch", pa.int64()), ("round", pa.int32()), ("bucket", pa.int64()), ("elsewhere", pa.binary()), ("first", pa.binary())]
+    {"batch": pa.int64(), "round": pa.int32(), "bucket": pa.int64(), "elsewhere": pa.binary(), "first": pa.binary()}
 )
 
 

@@ -22,7 +22,9 @@ def sample_ids(labels: DataFrame, rows: int) -> DataFrame:
     return labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
 
-def features_of(docs: DataFrame, labels: DataFrame, features: Callable[[str | None], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def features_of(
+    docs: DataFrame, labels: DataFrame, features: Callable[[str | None], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """A feature row and the label for each of ``labels(doc_id, label)``, a
     bounded sample, from the texts of ``docs(doc_id, text)``."""
 

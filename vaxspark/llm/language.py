@@ -105,8 +105,8 @@ def fit(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> Model:
     """Learn from ``docs(doc_id, text, lang)``; rows without a language or a
     letter don't count, and at most ``rows`` texts of each language are used,
     those whose ids have the smallest hashes."""
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", F.col("lang").alias("label"))
-    known = saved(known.withColumn("draw", F.xxhash64("doc_id")))
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    known = saved(known.select("doc_id", F.col("lang").alias("label"), F.xxhash64("doc_id").alias("draw")))
     # About twice the rows needed pass by their hash, so that ranking never gathers a whole language.
     share = small_side(known.groupBy("label").agg((F.lit(2.0 * rows) / F.count(F.lit(1))).alias("share")))
     some = known.join(share, "label").where(F.col("draw") / 2.0**63 < 2 * F.col("share") - 1)
@@ -115,7 +115,8 @@ def fit(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> Model:
     x, y = features_of(docs, chosen, triples)
     languages = sorted(set(y))
     families = np.array([family(code) for code in y])
-    return Model(languages, _machines(x, families), [m for name in sorted(set(families)) for m in _machines(x[families == name], y[families == name])])
+    pairs = [m for name in sorted(set(families)) for m in _machines(x[families == name], y[families == name])]
+    return Model(languages, _machines(x, families), pairs)
 
 
 def _machines(x: np.ndarray, y: np.ndarray) -> list[Machine]:

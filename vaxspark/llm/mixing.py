@@ -71,9 +71,11 @@ def mix(
         return rows.join(small_side(by_source), F.col(source).eqNullSafe(F.col("_mixed_source")), "left")
 
     seeds = [F.lit(first_seed + i) for i in range(SEEDS)]
-    missed = [F.struct(F.abs(F.sum(F.col("size") * copies(seed)) - F.col("target")), seed.alias("seed")) for seed in seeds]
+    taken = [F.sum(F.col("size") * copies(seed)) for seed in seeds]
+    missed = [F.struct(F.abs(words - F.col("target")), seed.alias("seed")) for words, seed in zip(taken, seeds)]
     narrow = sized.select(*{source: None, doc_id: None, "size": None})
-    tried = with_targets(narrow, targets).groupBy("_mixed_source", "source_size", "target").agg(F.array_min(F.array(*missed)).alias("best"))
+    by_source = with_targets(narrow, targets).groupBy("_mixed_source", "source_size", "target")
+    tried = by_source.agg(F.array_min(F.array(*missed)).alias("best"))
     chosen = saved(tried.select("_mixed_source", "source_size", "target", F.col("best.seed").alias("_seed")))
     return with_targets(sized, chosen).withColumn("copies", copies(F.col("_seed"))).drop("_mixed_source", "_seed")
 

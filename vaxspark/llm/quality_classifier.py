@@ -9,6 +9,7 @@ weighted by cosine similarity.
 
 from __future__ import annotations
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,9 @@ NEIGHBOURS = 15
 _BLOCK = 512
 
 #: Character classes; the rest are other signs.
-_CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".,", "!?", "|", "#$%&*<>")
+_CLASSES = (
+    string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\n\r", ".,", "!?", "|", "#$%&*<>",
+)
 _SHAPES = np.full(256, len(_CLASSES), dtype=np.int32)
 for _number, _characters in enumerate(_CLASSES):
     _SHAPES[list(_characters.encode())] = _number

@@ -40,14 +40,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontamination.find_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
     items = F.sha2(F.array_join("item_ids", ",").cast("binary"), 256)
     return found.select(
-        "doc_id", "n_words", "n_hit", "n_items", items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near_items"
+        "doc_id", "n_words", "n_hit", "n_items", items.alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "n_near_items",
     )
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     mixed = mixing.mix(read(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    taken = F.col("copies") * F.col("size")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +75,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     unseen = held_out(F.col("doc_id"), parts=3, part=1)
     labels = read(spark, tables_dir, "labels").where(~unseen).select("doc_id", F.col("quality").alias("label"))
-    scored = docs.select("doc_id", unseen.alias("held_out"), quality_classifier.score(F.col("text"), quality_classifier.fit(docs, labels)).alias("score"))
+    score = quality_classifier.score(F.col("text"), quality_classifier.fit(docs, labels))
+    scored = docs.select("doc_id", unseen.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -82,7 +85,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     unseen = held_out(F.col("doc_id"), parts=5, part=0)
     labels = read(spark, tables_dir, "labels").where(~unseen).select("doc_id", F.col("toxic").alias("label"))
-    scored = docs.select("doc_id", unseen.alias("held_out"), toxicity.score(F.col("text"), toxicity.fit(docs, labels)).alias("score"))
+    score = toxicity.score(F.col("text"), toxicity.fit(docs, labels))
+    scored = docs.select("doc_id", unseen.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -76,8 +76,8 @@ def _mask(block: int, blocks: int) -> int:
 
 def _keyed(table: DataFrame, masks: list[int]) -> DataFrame:
     """A row for each fingerprint and mask, with the bits under the mask."""
-    keys = F.array(*(F.struct(F.lit(k).alias("no"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for k, m in enumerate(masks)))
-    return table.withColumn("key", F.explode(keys)).select("*", "key.no", "key.bits").drop("key")
+    under = [F.struct(F.lit(k).alias("no"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for k, m in enumerate(masks)]
+    return table.withColumn("key", F.explode(F.array(*under))).select("*", "key.no", "key.bits").drop("key")
 
 
 def _differing(a: str, b: str) -> Column:
@@ -105,7 +105,8 @@ def links(fingerprints: DataFrame, max_bits: int, all_pairs: bool = False) -> Da
     blocks = _blocks(fingerprints.count(), max_bits)
     chosen = list(combinations(range(blocks), blocks - max_bits))
     masks = [reduce(lambda x, b: x | _mask(b, blocks), keys, 0) for keys in chosen]
-    distances = [F.bit_count(F.col("fp").bitwiseXOR(F.xxhash64(F.lit(i)))).cast("byte").alias(f"d{i}") for i in range(PIVOTS)]
+    pivots = [F.xxhash64(F.lit(i)) for i in range(PIVOTS)]
+    distances = [F.bit_count(F.col("fp").bitwiseXOR(p)).cast("byte").alias(f"d{i}") for i, p in enumerate(pivots)]
     table = fingerprints.select("node", "fp", F.col("node").alias("hub"), *distances)
     if not all_pairs:
         hubs = saved(_hubs(table, masks, max_bits))
@@ -117,7 +118,8 @@ def links(fingerprints: DataFrame, max_bits: int, all_pairs: bool = False) -> Da
     pairs = a.join(
         b,
         (F.col("a.no") == F.col("b.no")) & (F.col("a.bits") == F.col("b.bits")) & (F.col("a.fp") < F.col("b.fp"))
-        & (F.col("a.hub") != F.col("b.hub")) & near_pivots & (F.bit_count(differing) <= max_bits) & (first_key == F.col("a.no")),
+        & (F.col("a.hub") != F.col("b.hub")) & near_pivots
+        & (F.bit_count(differing) <= max_bits) & (first_key == F.col("a.no")),
     ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     return pairs if all_pairs else pairs.union(hubs)
 

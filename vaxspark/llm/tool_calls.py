@@ -35,7 +35,10 @@ def first_results(results: DataFrame) -> DataFrame:
         results.where("call_id is not null")
         .groupBy(*KEY)
         .agg(earliest.alias("first"))
-        .select(*KEY, F.col("first.turn").alias("result_turn"), F.col("first.content").alias("result"), F.lit(True).alias("answered"))
+        .select(
+            *KEY, F.col("first.turn").alias("result_turn"), F.col("first.content").alias("result"),
+            F.lit(True).alias("answered"),
+        )
     )
 
 
@@ -58,7 +61,9 @@ def call_levels(calls: DataFrame) -> DataFrame:
     )
     waiting = state.where("needs is not null").count()
     while waiting:
-        further = state.select("conv_id", F.col("call_id").alias("needs"), F.col("needs").alias("next"), F.col("level").alias("more"))
+        further = state.select(
+            "conv_id", F.col("call_id").alias("needs"), F.col("needs").alias("next"), F.col("level").alias("more")
+        )
         state = saved(
             state.join(further, ["conv_id", "needs"], "left").select(
                 *KEY, F.col("next").alias("needs"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")
@@ -123,7 +128,7 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tool
     that don't fit are kept and say so in ``problems``.  Repeated messages
     and calls are kept as they are.  Results without a call are left out.
     """
-    schemas = small_side(tools.groupBy("tool").agg(F.first("parameters").alias("parameters")))
+    schemas = small_side(tools.groupBy("tool").agg(F.min("parameters").alias("parameters")))
     linked = (
         calls.select("conv_id", "turn", "call_id", "tool", F.try_parse_json("arguments").alias("arguments"))
         .join(first_results(results), KEY, "left")
@@ -137,7 +142,10 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tool
         .when(F.col("result_turn") < F.col("turn"), F.array(F.lit("answered before the call")))
         .otherwise(F.array().cast("array<string>")),
     )
-    call = _json(arguments=F.col("arguments"), call_id=F.col("call_id"), result=F.col("result"), role=F.lit("tool_call"), tool=F.col("tool"))
+    call = _json(
+        arguments=F.col("arguments"), call_id=F.col("call_id"), result=F.col("result"), role=F.lit("tool_call"),
+        tool=F.col("tool"),
+    )
     as_calls = linked.select(
         "conv_id", "turn", (F.coalesce("level", F.lit(0)) + 1).alias("level"), "call_id",
         F.coalesce("answered", F.lit(False)).alias("answered"), notes.alias("problems"), call.alias("message"),

@@ -52,7 +52,8 @@ def terms(text: str | None) -> dict[str, str]:
     word before one of its places."""
     words = _WORD.findall((text or "").lower())
     before = dict(zip(words, ["", *words]))
-    return {w[:n]: b for w, b in before.items() for n in _BEGINNINGS if len(w) > n} | {w + _WHOLE: b for w, b in before.items()}
+    beginnings = {w[:n]: b for w, b in before.items() for n in _BEGINNINGS if len(w) > n}
+    return beginnings | {w + _WHOLE: b for w, b in before.items()}
 
 
 class Voters:
@@ -101,7 +102,8 @@ def candidates(docs: DataFrame, labels: DataFrame) -> list[str]:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     enough = math.log(CHANCE_TERMS / max(by_term.count(), 2)) / math.log(min(max(share, 1e-6), 0.5))
-    suspicious = by_term.where((F.col("toxic") >= enough) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
+    in_all = F.col("toxic") + F.col("clean")
+    suspicious = by_term.where((F.col("toxic") >= enough) & (F.col("toxic") >= LEAST_SHARE * in_all))
     found = {r["term"]: r["toxic"] for r in suspicious.orderBy(F.desc("toxic"), "term").limit(CANDIDATES).collect()}
     # A beginning that is no more frequent than a longer term says the same.
     by_text = sorted(found)
