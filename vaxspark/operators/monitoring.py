@@ -50,7 +50,9 @@ def coverage_outcome_lag(
     month = _month_number(F.col("ano_vacina"), F.col("mes"))
 
     def monthly(counts: DataFrame, value: str) -> DataFrame:
-        dated = counts.where(month.isNotNull()).withColumn("month", F.greatest(month, F.lit(first)) if value == "total_doses" else month)
+        # Coverage also counts doses from before the first month.
+        credited = F.greatest(month, F.lit(first)) if value == "total_doses" else month
+        dated = counts.where(month.isNotNull()).withColumn("month", credited)
         return dated.groupBy(UF, "month").agg(F.sum(value).alias(value))
 
     rates = grid
@@ -60,9 +62,11 @@ def coverage_outcome_lag(
     rates = rates.withColumn("coverage", F.sum("total_doses").over(so_far) / F.col("populacao"))
     reached = rates.select(UF, "coverage", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("defasagem"), "month")
     reached = reached.withColumn("month", F.col("month") + F.col("defasagem"))
-    outcome = F.explode(
-        F.array(*(F.struct(F.lit(name).alias("desfecho"), (F.col(name) / F.col("populacao")).alias("rate")) for name in ("internacoes", "obitos")))
-    )
+    per_resident = [
+        F.struct(F.lit(name).alias("desfecho"), (F.col(name) / F.col("populacao")).alias("rate"))
+        for name in ("internacoes", "obitos")
+    ]
+    outcome = F.explode(F.array(*per_resident))
     pairs = rates.select(UF, "month", outcome.alias("o")).select(UF, "month", "o.*").join(reached, [UF, "month"])
     varies = (F.min("coverage") < F.max("coverage")) & (F.min("rate") < F.max("rate")) & (F.count(F.lit(1)) >= 3)
     spread = F.stddev_pop("coverage") * F.stddev_pop("rate")
@@ -71,7 +75,8 @@ def coverage_outcome_lag(
         pairs.groupBy("desfecho", "month", "defasagem")
         .agg(F.count(F.lit(1)).alias("n"), F.when(varies, r).alias("r"))
         .select(
-            "desfecho", month_label(F.floor(F.col("month") / 12), F.col("month") % 12 + 1).alias("mes_ano"), "defasagem", "n", "r"
+            "desfecho", month_label(F.floor(F.col("month") / 12), F.col("month") % 12 + 1).alias("mes_ano"),
+            "defasagem", "n", "r",
         )
         .orderBy("desfecho", "mes_ano", "defasagem")
     )

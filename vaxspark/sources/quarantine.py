@@ -22,7 +22,13 @@ PART = "quarentena"
 def split_faulty(documents: DataFrame, path: str) -> None:
     """Write the result of ``faulty_documents``, replacing an earlier split."""
     faulty = reduce(or_, (F.col(name) for name in FAULTS))
-    documents.withColumn(PART, faulty).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path)
+    (
+        documents.withColumn(PART, faulty)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(PART)
+        .parquet(path)
+    )
 
 
 def _part(spark: SparkSession, path: str, faulty: bool) -> DataFrame:

@@ -29,7 +29,9 @@ def _is_missing_path(error: AnalysisException) -> bool:
     return (error.getCondition() or "") == "PATH_NOT_FOUND"
 
 
-def _stored_pairs(spark: SparkSession, path: str, states: Sequence[str] | None, years: Sequence[object] | None) -> set[tuple[str, str]]:
+def _stored_pairs(
+    spark: SparkSession, path: str, states: Sequence[str] | None, years: Sequence[object] | None
+) -> set[tuple[str, str]]:
     """The ``(ano, uf)`` pairs that the store has; none if it doesn't exist."""
     if states is not None and not states:
         return set()

@@ -71,7 +71,9 @@ def publish(path: str, keep: Callable[[DataFrame], DataFrame]) -> Callable[[Data
         version = f"{batch_id:09d}-{uuid.uuid4().hex[:12]}"
         keep(batch).write.parquet(f"{path}/versions/{version}")
         line = batch.sparkSession.range(1).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(version).alias("version"), F.current_timestamp().alias("written")
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.lit(version).alias("version"),
+            F.current_timestamp().alias("written"),
         )
         line.write.mode("append").parquet(f"{path}/log")
 
