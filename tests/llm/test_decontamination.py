@@ -47,6 +47,34 @@ def test_near_matches(spark):
     assert (row["n_hit"], row["n_near_items"]) == (0, 1)
 
 
+def slow_near(text: str, items: list[tuple]) -> int:
+    mine, ids = words(text), set()
+    for item_id, item in items:
+        theirs = words(item)
+        n = min(10, len(theirs))
+        for start in range(-len(theirs), len(mine)):
+            same = [0 <= start + o < len(mine) and mine[start + o] == w for o, w in enumerate(theirs)]
+            if any(sum(same[o : o + n]) >= min(n, 8) for o in range(len(theirs) - n + 1)):
+                ids.add(item_id)
+    return len(ids)
+
+
+def test_near_matches_with_words_that_the_corpus_has_elsewhere(spark):
+    """Every pair of changed words in a window; the replaced words occur in
+    another document, as distinctive words do in a large corpus."""
+    items = [(1, prose(17, 5, 10_000)), (2, prose(10, 6, 10_000)), (3, prose(9, 7, 10_000)), (4, "two words"), (5, "single")]
+    texts = [" ".join(reversed(item.split())) for _, item in items] + ["some two words", "single two", "words two"]
+    for _, item in items[:3]:
+        for i in range(10):
+            for j in range(i, 10):
+                texts.append(" ".join("other" if o in (i, j, i + 10) else w for o, w in enumerate(item.split())))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    got = {r["doc_id"]: r["n_near_items"] for r in found.collect()}
+    assert got == {i: slow_near(text, items) for i, text in enumerate(texts)}
+    assert sum(got.values()) > 100
+
+
 def test_empty_tables(spark):
     no_docs = spark.createDataFrame([], "doc_id long, text string")
     no_items = spark.createDataFrame([], "item_id long, text string")

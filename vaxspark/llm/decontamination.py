@@ -1,10 +1,11 @@
 """Find benchmark passages in a corpus with a positional inverted index.
 
 The index holds a posting (token, document, position) for each corpus word
-that the benchmark also has.  A passage is looked up by its rarest words: each
-posting of one places the passage in a document at one start.  Where these
-lists, moved by the words' offsets in the passage, agree on a start, they are
-intersected with the lists of all other words.
+that the benchmark also has, and marks where a run of a few benchmark words
+begins.  A passage is looked up by its runs: each posting of one places the
+passage in a document at one start.  A few changed words can't touch all runs
+of a window, so where enough of these lists, moved by the runs' offsets in the
+passage, agree on a start, they are intersected with the lists of all words.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from vaxspark.llm.tables import saved, small_side, stored
 _PARTS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Posted at the position after a document's last word; no word is empty.
 END = ""
-#: So many of a window's rarest words must be in place before the others are looked up.
-RAREST = 2
+#: Most words of a run.  Longer runs are rarer, but a changed word breaks more of them.
+RUN = 3
 
 RESULTS = ("n_words", "n_hit", "n_items", "item_ids", "n_near_items")
 
@@ -35,67 +36,71 @@ def tokens(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(lowered, _PARTS), ""), F.array().cast("array<string>"))
 
 
-def build_index(docs: DataFrame, vocabulary: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Postings ``(doc_id, at, token)`` of the words in ``vocabulary(token)``,
-    and of every document's end, written to the shared checkpoint folder."""
-    places = docs.select(
-        F.col(doc_id).alias("doc_id"), F.posexplode(F.array_append(tokens(F.col(text)), F.lit(END))).alias("at", "token")
-    )
-    known = vocabulary.select("token").union(vocabulary.sparkSession.createDataFrame([(END,)], "token string"))
-    return stored(places.join(small_side(saved(known)), "token").select("doc_id", "at", "token"), "postings")
+def run_length(window: int, near: int) -> int:
+    """Words of a run, so that a window with ``near`` words in place has two
+    whole runs or, if that can't be, as many single words."""
+    return max(1, min(RUN, (window - 1) // (max(window - near, 0) + 1)))
 
 
-def passages(benchmark: DataFrame, window: int, text: str, item_id: str) -> DataFrame:
-    """``(item, item_id, width, offset, token)`` for each word of each item;
-    ``width`` is the window, or the whole item if it is shorter."""
-    items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), tokens(F.col(text)).alias("words")).distinct()
-    numbered = saved(items.where(F.size("words") > 0)).withColumn("item", F.monotonically_increasing_id())
-    return saved(
-        numbered.select(
-            "item", "item_id", F.least(F.size("words"), F.lit(window)).alias("width"),
-            F.posexplode("words").alias("offset", "token"),
-        )
-    )
+def _placed(df: DataFrame, length: int, *keep: str) -> DataFrame:
+    """``(*keep, at, token, run)`` for each word of the array ``words``;
+    ``run`` is a hash of the ``length`` words from there on, null if there are
+    fewer."""
+    names = [f"w{i}" for i in range(length)]
+    moved = [F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(name) for i, name in enumerate(names)]
+    each = df.select(*keep, *moved).select(*keep, F.posexplode(F.arrays_zip(*names)).alias("at", "w"))
+    run = F.when(F.col(f"w.{names[-1]}").isNotNull(), F.xxhash64(*(f"w.{name}" for name in names)))
+    return each.select(*keep, "at", F.col("w.w0").alias("token"), run.alias("run"))
 
 
-def rarest_words(words: DataFrame, index: DataFrame, near: int) -> DataFrame:
-    """``(item, rare, offset, token, part)``: the ``RAREST`` words with the
-    fewest postings in each window of each item.
+def build_index(
+    docs: DataFrame, vocabulary: DataFrame, runs: DataFrame, length: int, text: str = "text", doc_id: str = "doc_id"
+) -> DataFrame:
+    """Postings ``(doc_id, at, token, run)`` of the words in
+    ``vocabulary(token)``, and of every document's end, written to the shared
+    checkpoint folder.  ``run`` is null unless it is in ``runs(run)``."""
+    words = docs.select(F.col(doc_id).alias("doc_id"), F.array_append(tokens(F.col(text)), F.lit(END)).alias("words"))
+    known = vocabulary.select("token").union(vocabulary.sparkSession.createDataFrame([(END,)], "token string"))
+    postings = _placed(words, length, "doc_id").join(small_side(saved(known)), "token")
+    marked = postings.join(small_side(saved(runs.select("run", F.col("run").alias("known_run")))), "run", "left")
+    return stored(marked.select("doc_id", "at", "token", F.col("known_run").alias("run")), "postings")
 
-    ``rare`` is the list of their offsets and ``part`` a bit for each of them.
-    Words without postings are passed over; a window with fewer than ``near``
-    others can't occur and is left out.
-    """
-    counted = words.join(index.groupBy("token").agg(F.count(F.lit(1)).alias("postings")), "token", "left")
-    word = F.struct("offset", F.coalesce("postings", F.lit(0)).alias("postings"), "token")
-    in_order = counted.groupBy("item", "width").agg(F.sort_array(F.collect_list(word)).alias("words"))
-    starts = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
-    by_count = F.transform("words", lambda w: F.struct(w["postings"], w["token"], w["offset"]))
 
-    def known(start: Column) -> Column:
-        return F.sort_array(F.filter(F.slice("words", start, F.col("width")), lambda w: w["postings"] > 0))
+def passages(benchmark: DataFrame, window: int, length: int, text: str, item_id: str) -> DataFrame:
+    """``(item, item_id, width, offset, token, run)`` for each word of each
+    item; ``width`` is the window, or the whole item if it is shorter."""
+    items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), tokens(F.col(text)).alias("words")).distinct()
+    numbered = saved(items.where(F.size("words") > 0)).withColumn("item", F.monotonically_increasing_id())
+    sized = saved(numbered.withColumn("width", F.least(F.size("words"), F.lit(window))))
+    return saved(_placed(sized, length, "item", "item_id", "width").withColumnRenamed("at", "offset"))
 
-    return (
-        in_order.withColumn("words", by_count)
-        .select("item", "width", F.explode(F.transform(starts, known)).alias("known"))
-        .where(F.size("known") >= F.least("width", F.lit(near)))
-        .select("item", F.slice("known", 1, RAREST).alias("rarest"))
-        .distinct()
-        .select("item", F.col("rarest.offset").alias("rare"), F.posexplode("rarest").alias("place", "w"))
-        .select("item", "rare", "w.offset", "w.token", F.expr("shiftleft(1, place)").alias("part"))
-    )
 
+def likely_starts(index: DataFrame, words: DataFrame, near: int, length: int) -> DataFrame:
+    """``(doc_id, item, start)``: every place where a window of an item can
+    have ``near`` words in place, and few others.
 
-def matches(index: DataFrame, words: DataFrame, near: int) -> DataFrame:
+    Each word that isn't in place breaks at most ``length`` runs, so the
+    others must be there.  Items shorter than a run need all their words.
+    """
+    changed = F.col("width") - F.least("width", F.lit(near))
+    whole = F.greatest(F.lit(1), F.col("width") - length + 1 - length * changed)
+    by_run = words.where("run is not null").select("item", "offset", "run", whole.alias("needed"))
+    by_word = words.where(F.col("width") < length).select("item", "offset", "token", F.col("width").alias("needed"))
+    placed = [
+        index.join(small_side(saved(seeds)), key).select("doc_id", "item", (F.col("at") - F.col("offset")).alias("start"), "needed")
+        for key, seeds in (("run", by_run), ("token", by_word))
+    ]
+    agreed = placed[0].union(placed[1]).groupBy("doc_id", "item", "start", "needed").agg(F.count(F.lit(1)).alias("n"))
+    return agreed.where("n >= needed").select("doc_id", "item", "start")
+
+
+def matches(index: DataFrame, words: DataFrame, near: int, length: int) -> DataFrame:
     """``(doc_id, item, item_id, width, start, offset, in_place)``: for each
     word found where its passage puts it, how many words of the window that
     begins with it are in place; only windows with at least ``near`` of them,
     or all if they are fewer."""
-    seeds = saved(rarest_words(words, index, near))
-    placed = index.join(small_side(seeds), "token").withColumn("start", F.col("at") - F.col("offset"))
-    agreed = placed.groupBy("doc_id", "item", "start", "rare").agg(F.bit_or("part").alias("parts"))
-    starts = saved(agreed.where("parts = shiftleft(1, size(rare)) - 1").select("doc_id", "item", "start").distinct())
-    wanted = starts.join(small_side(words), "item").withColumn("at", F.col("start") + F.col("offset"))
+    starts = saved(likely_starts(index, words, near, length))
+    wanted = starts.join(small_side(words.drop("run")), "item").withColumn("at", F.col("start") + F.col("offset"))
     candidates = small_side(starts.select("doc_id").distinct())
     found = wanted.join(index.join(candidates, "doc_id", "left_semi"), ["doc_id", "at", "token"])
     window = Window.partitionBy("doc_id", "item", "start").orderBy("offset").rangeBetween(0, Window.unboundedFollowing)
@@ -112,17 +117,18 @@ def find_passages(
     """Per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside an
     occurrence of ``window`` consecutive words of an item), ``n_items`` and
     ``item_ids`` (sorted; the items with such windows), and ``n_near_items``
-    (items of which at least ``near`` words in a window are in place, among
-    them its rarest words that the corpus has).
+    (items of which at least ``near`` words in a window are in place).
 
     An item with fewer words than ``window`` is one window; one without words
     has none.  A null text has no words.  Items with the same id count as
     one; an item without an id marks words but isn't counted.  Document ids
     must be unique.  Other columns are ignored.
     """
-    words = passages(benchmark, window, benchmark_text, item_id)
-    index = build_index(docs, words.select("token").distinct(), text, doc_id)
-    found = saved(matches(index, words, near))
+    length = run_length(window, near)
+    words = passages(benchmark, window, length, benchmark_text, item_id)
+    runs = words.where("run is not null").select("run").distinct()
+    index = build_index(docs, words.select("token").distinct(), runs, length, text, doc_id)
+    found = saved(matches(index, words, near, length))
     begin = F.col("start") + F.col("offset")
     exact = found.where("in_place = width").select(
         "doc_id", "item_id", begin.alias("begin"), (begin + F.col("width")).alias("end")
