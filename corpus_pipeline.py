@@ -4,7 +4,7 @@ Five stages, each reading what the one before has written:
 
 1. ``quality_rules`` drops documents that a quality rule rejects.
 2. ``near_duplicates`` keeps one document of each group of near copies, the
-   one with the smallest id.
+   one with the smallest id; of rows with the same id, one.
 3. ``repeated_text`` cuts byte strings that still occur more than once, and
    drops documents of which nothing is left.
 4. ``benchmark_leaks`` drops documents that contain benchmark passages.
@@ -12,8 +12,8 @@ Five stages, each reading what the one before has written:
    its share of words.
 
 A stage takes ``(spark, docs, tables_dir)`` and returns documents with the
-columns it was given.  Rows with a null id pass stages 2 and 4, which work by
-id.  An empty table stays empty.
+columns it was given.  Ids may repeat or be null: stages 2 and 4 tell rows
+apart by a key of their own.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,15 +23,24 @@ from pyspark.sql import functions as F
 
 from vaxspark.llm import byte_repeats, decontamination, mixing, quality_rules, simhash
 from vaxspark.llm.queries import SOURCE_WEIGHTS
-from vaxspark.llm.tables import read, small_side, stored
+from vaxspark.llm.tables import read, saved, small_side, stored
+
+#: Column that tells rows apart within a stage.
+KEY = "_row_key"
 
 
 def _columns(df: DataFrame, like: DataFrame) -> DataFrame:
     return df.select(*(F.col(f"`{name}`") for name in like.columns))
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(small_side(ids), "doc_id", "left_anti").select(*docs.columns)
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row, written so that it stays
+    the same however often the rows are read."""
+    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
+def _without(keyed: DataFrame, keys: DataFrame, like: DataFrame) -> DataFrame:
+    return _columns(keyed.join(small_side(saved(keys)), KEY, "left_anti"), like)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +48,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    groups = simhash.near_duplicates(docs, words_each=4, max_bits=4)
-    return _without(docs, groups.where("doc_id != component_id").select("doc_id"))
+    keyed = _with_keys(docs)
+    found = simhash.near_duplicates(keyed, words_each=4, max_bits=4, doc_id=KEY)
+    groups = saved(found.select(F.col("doc_id").alias(KEY), "component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", KEY))
+    kept = groups.join(keyed.select(KEY, "doc_id"), KEY).groupBy("component_id").agg(first.alias("first"))
+    return _without(keyed, groups.select(KEY).join(kept.select(f"first.{KEY}"), KEY, "left_anti"), docs)
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,8 +67,9 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    found = decontamination.find_passages(docs, read(spark, tables_dir, "benchmark"))
-    return _without(docs, found.where("n_hit > 0").select("doc_id"))
+    keyed = _with_keys(docs)
+    found = decontamination.find_passages(keyed, read(spark, tables_dir, "benchmark"), doc_id=KEY)
+    return _without(keyed, found.where("n_hit > 0").select(F.col("doc_id").alias(KEY)), docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -41,6 +41,23 @@ def test_each_stage_takes_effect(spark, scratch):
     assert set(seen["source_mix"]) <= ids | {300, 301}
 
 
+def test_repeated_rows_and_rows_without_id(spark, scratch):
+    """A document loaded twice stays once, and a benchmark passage goes even
+    from a row without id."""
+    clean = [(i, prose(120, i, 9_000)) for i in range(100, 110)]
+    leaked = f"{prose(100, 5, 9_000)} {prose(40, 1, 9_000)}"
+    unnamed = prose(120, 6, 9_000)
+    rows = [(i, t, "en", "s", len(t)) for i, t in [*clean, clean[3], (None, leaked), (None, unnamed), (None, unnamed)]]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, prose(40, 1, 9_000))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(scratch))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == [(0, unnamed), *clean]
+    mixed = {r["text"] for r in corpus_pipeline.run(spark, str(scratch)).collect()}
+    assert clean[3][1] in mixed and leaked not in mixed
+
+
 def test_odd_and_empty_corpora(spark, scratch):
     assert corpus_pipeline.run(spark, tables(spark, scratch / "odd", corpus())).columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert corpus_pipeline.run(spark, tables(spark, scratch / "empty", [])).count() == 0
