@@ -6,7 +6,7 @@ one row per document unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxspark.llm import (
@@ -16,8 +16,10 @@ from vaxspark.llm import (
     mixing,
     quality_classifier,
     quality_rules,
+    secrets,
     simhash,
     toxicity,
+    whitening,
     word_repeats,
 )
 from vaxspark.llm.labelled import held_out
@@ -98,3 +100,25 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", unseen.alias("held_out"), said.alias("said")).select(
         "doc_id", "held_out", F.col("said.language").alias("lang_pred"), "said.score"
     )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds credentials."""
+    found = read(spark, tables_dir, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERNS),
+        F.sha2(listed(of(*secrets.PATTERNS)).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding on the eight components in which all of them vary most."""
+    return whitening.whiten(read(spark, tables_dir, "embeddings"))
