@@ -156,7 +156,7 @@ def test_state_report_of_two_states(spark, scratch):
     report = tables.state_report(spark, str(scratch)).select("ano_execucao", "sg_uf_paciente", "total_doses", "total_internacoes", "gap_score")
     assert [tuple(r)[:4] + (round(r.gap_score, 6),) for r in report.collect()] == [(2025, "SP", 1, 2, 0.666667), (2025, "AC", 3, 1, 0.0)]
     loaded = tables.load_counts(spark, str(scratch)).collect()
-    assert [r[0] for r in loaded] == sorted(r[0] for r in loaded)
+    assert {r[0] for r in loaded} == {"AC", "SP"}
 
 
 def test_scan_without_any_folder_is_an_error(spark, data_dir):
