@@ -348,3 +348,20 @@ def doses_by_vaccine(prepared: DataFrame) -> DataFrame:
     audit what the name filter lets in, such as Haemophilus influenzae
     vaccines or padded and differently cased spellings."""
     return count_doses(prepared, ["ds_vacina"]).orderBy(F.col("total_doses").desc(), F.col("ds_vacina"))
+
+
+def coverage_hierarchy(prepared: DataFrame) -> DataFrame:
+    """Doses per age band of the country, its regions, states and
+    municipalities, told apart by ``nivel``.
+
+    Doses are counted per municipality first; only these counts are summed at
+    each level.  A place without a known region, state or municipality is one
+    of its own, and ``nivel`` tells it from a total."""
+    places, band = ["regiao", UF, "co_municipio_paciente"], "faixa_etaria"
+    counts = count_doses(prepared, [*places, band])
+    levels = [[*places[:depth], band] for depth in range(len(places) + 1)]
+    # One bit for each place that the level leaves out.
+    left_out = F.bit_count(F.grouping_id(*places, band))
+    name = F.element_at(F.array(*map(F.lit, ("municipio", "estado", "regiao", "pais"))), left_out + 1)
+    totals = counts.groupingSets([[F.col(c) for c in level] for level in levels], *places, band)
+    return totals.agg(name.alias("nivel"), F.sum("total_doses").alias("total_doses")).select("nivel", *places, band, "total_doses")

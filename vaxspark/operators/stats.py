@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UF = "sg_uf_paciente"
@@ -45,6 +45,44 @@ def pearson_correlation(df: DataFrame, x: str = "total_doses", y: str = "interna
     return moments.select("n", r.alias("r")).withColumn("p", p)
 
 
+def correlation_interval(
+    results: DataFrame, x: str = "total_doses", outcomes: Sequence[str] = ("internacoes", "obitos"),
+    confidence: float = 0.95, resamples: int = 10_000,
+) -> DataFrame:
+    """The correlation of ``x`` with each outcome and the interval in which it
+    lies if the pairs are drawn anew, as many as there are, with replacement.
+
+    The pairs are one row per state and month, few enough to travel with each
+    resample.  Which of them a resample draws follows from its number alone
+    and the pairs are sorted, so reruns agree.  Resamples in which a column is
+    constant have no correlation and don't count.  ``r`` and its bounds are
+    NULL as in ``pearson_correlation``.
+    """
+
+    def correlation(a: str | Column, b: str | Column) -> Column:
+        r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+    def of(outcome: str) -> Column:
+        both = F.col(x).isNotNull() & F.col(outcome).isNotNull()
+        a, b = (F.when(both, F.col(c).cast("double")) for c in (x, outcome))
+        pairs = F.sort_array(F.collect_list(F.when(both, F.struct(a.alias("x"), b.alias("y")))))
+        return F.struct(F.lit(outcome).alias("desfecho"), F.count(a).alias("n"), correlation(a, b).alias("r"), pairs.alias("pairs"))
+
+    found = results.agg(F.array(*map(of, outcomes)).alias("found")).select(F.inline("found"))
+    found = found.withColumn("r", F.when(F.col("n") >= 3, F.col("r")))
+    slots = F.when(F.col("n") > 0, F.sequence(F.lit(1), F.col("n").cast("int")))
+    drawn = F.transform(slots, lambda i: F.element_at("pairs", (F.pmod(F.xxhash64("id", i), F.col("n")) + 1).cast("int")))
+    draws = results.sparkSession.range(resamples).crossJoin(F.broadcast(found))  # one row for each outcome
+    keys = ["desfecho", "n", "r"]
+    redrawn = draws.select(*keys, "id", F.inline_outer(drawn)).groupBy(*keys, "id").agg(correlation("x", "y").alias("again"))
+    tail = (1 - confidence) / 2
+    bounds = redrawn.groupBy(*keys).agg(F.percentile("again", F.array(F.lit(tail), F.lit(1 - tail))).alias("bounds"))
+    return bounds.select(
+        *keys, *(F.when(F.col("r").isNotNull(), F.col("bounds")[i]).alias(name) for i, name in enumerate(("r_min", "r_max")))
+    )
+
+
 def state_totals(results: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per-state sums of the given result columns, NULL state dropped."""
     return (

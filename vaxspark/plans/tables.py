@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vaxspark import presets
-from vaxspark.operators import coverage, monitoring, outcomes, prepare, results, stats
+from vaxspark.operators import coverage, hospital, monitoring, names, outcomes, prepare, reach, registry, results, stats
 from vaxspark.plans import crosstab as xt
 from vaxspark.plans.panels import cohort_panels as panels_of
 from vaxspark.session import work_dir
@@ -275,6 +275,16 @@ def doses_by_vaccine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.doses_by_vaccine(prepared_doses(spark, tables_dir))
 
 
+def coverage_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doses by age band of the country, its regions, states and municipalities."""
+    return coverage.coverage_hierarchy(prepared_doses(spark, tables_dir))
+
+
+def vaccine_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of the same vaccine name, and which the name filter misses."""
+    return names.vaccine_name_groups(raw_doses(spark, tables_dir))
+
+
 def distinct_vaccines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct vaccine names that the name filter keeps."""
     return coverage.distinct_vaccines(raw_doses(spark, tables_dir))
@@ -402,6 +412,11 @@ def pearson_correlation_deaths(spark: SparkSession, tables_dir: str) -> DataFram
     return stats.pearson_correlation(results_table(spark, tables_dir), "total_doses", "obitos")
 
 
+def correlation_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How certain the correlations of monthly doses with both outcomes are."""
+    return stats.correlation_interval(results_table(spark, tables_dir))
+
+
 def outcome_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares trend of state admissions on state doses."""
     return stats.outcome_trend(results_table(spark, tables_dir), "internacoes")
@@ -453,10 +468,38 @@ def municipality_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _doses_with_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared doses with the time at which they entered the registry."""
+    return prepare.prepare_doses(raw_doses(spark, tables_dir), state_dim(spark, tables_dir), keep=("dt_entrada_rnds",))
+
+
 def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many months doses take to reach the national registry, by state and month."""
-    raw, dim = raw_doses(spark, tables_dir), state_dim(spark, tables_dir)
-    return monitoring.reporting_completeness(prepare.prepare_doses(raw, dim, keep=("dt_entrada_rnds",)))
+    return monitoring.reporting_completeness(_doses_with_entry(spark, tables_dir))
+
+
+def final_dose_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doses per state and month, and how many there will be once all are registered."""
+    return registry.final_dose_estimate(_doses_with_entry(spark, tables_dir))
+
+
+# Hospital ----------------------------------------------------------------------
+
+def beds_in_use_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influenza patients in hospital per state on each day of the study period."""
+    return hospital.beds_in_use_by_day(admission_stays(spark, tables_dir))
+
+
+def coverage_at_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The coverage that the state had reached when each influenza stay began."""
+    return hospital.coverage_at_admission(
+        prepared_doses(spark, tables_dir), admission_stays(spark, tables_dir), state_dim(spark, tables_dir)
+    )
+
+
+def outbreak_onsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When influenza admissions in a state left their usual weekly level."""
+    return hospital.outbreak_onsets(admission_stays(spark, tables_dir))
 
 
 # Scans -------------------------------------------------------------------------
@@ -542,6 +585,14 @@ def write_prepared_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_prepared(spark, run)
 
 
+def reach_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store what each state reached each month as sketches, and answer from
+    them how many municipalities each region reached in any span of months."""
+    store = f"{work_dir(spark, 'reach')}/summaries"
+    reach.summarise_reach(prepared_doses(spark, tables_dir)).write.parquet(store)
+    return reach.reach_by_region(spark.read.schema(reach.SUMMARIES).parquet(store), state_dim(spark, tables_dir))
+
+
 def quarantine_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split influenza dose records into a clean store and a quarantine, and
     return the quarantine."""

@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 PACKAGE = Path(__file__).resolve().parent
-VIEW_ORDER = ("prepared", "admissions_dated", "deaths_dated", "crosstab", "results")
+VIEW_ORDER = ("prepared", "stays_dated", "admissions_dated", "deaths_dated", "crosstab", "results")
 
 
 def _views() -> dict[str, str]:
@@ -42,9 +42,9 @@ def compose(body: str, views: dict[str, str] | None = None) -> str:
     if not needed:
         return body
     ctes = ",\n".join(f"{name} AS (\n{views[name].strip()}\n)" for name in VIEW_ORDER if name in needed)
-    stripped = body.lstrip()
-    if stripped[:4].upper() == "WITH":
-        return f"WITH {ctes},\n{stripped[4:].lstrip()}"
+    own = re.match(r"(?:\s|--.*\n)*(WITH(?: RECURSIVE)?)\s", body)
+    if own:
+        return f"{own[1]} {ctes},\n{body[own.end():]}"
     return f"WITH {ctes}\n{body}"
 
 
