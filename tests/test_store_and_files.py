@@ -12,6 +12,7 @@ from vaxspark import presets
 from vaxspark.operators.prepare import prepare_doses
 from vaxspark.plans import crosstab as xt
 from vaxspark.sources import raw as rs
+from vaxspark.sources import store as st
 from vaxspark.sources.results_csv import read_results_csv, write_results_csv
 from vaxspark.sources.store import cohort_from_store, read_prepared, write_prepared
 
@@ -136,3 +137,18 @@ def test_results_reader_matches_columns_by_each_files_header(spark, scratch):
         (2025, "AC", 2025, 5, 10, 2, 1, "2025-05"),
         (2026, "AC", 2026, 1, 7, None, 3, "2026-01"),
     ]
+
+
+def test_stored_folders_are_found_without_a_job(spark, scratch):
+    store = str(scratch / "store")
+    rows = spark.createDataFrame([("2025", "SP"), ("2025", "AC"), ("2026", "SP")], "ano string, uf string")
+    assert st._stored_pairs(spark, store, None, None) == set()
+    rows.withColumn("ds_vacina", F.lit("x")).write.partitionBy("ano", "uf").parquet(store)
+    spark.sparkContext.setJobGroup("folders", "list stored folders")
+    try:
+        assert st._stored_pairs(spark, store, None, None) == {("2025", "SP"), ("2025", "AC"), ("2026", "SP")}
+        assert st._stored_pairs(spark, store, ["SP"], [2025, 2027]) == {("2025", "SP")}
+        assert st._stored_pairs(spark, store, [], None) == set()
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("folders")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -1,5 +1,6 @@
 """Influenza stays in hospital: beds in use, the coverage that a state had
-reached when a stay began, and the start of outbreaks.
+reached when a stay began, the causes certified for fatal ones, and the start
+of outbreaks.
 
 Stays and doses are counted per state and day or week before they meet, so a
 state with very many stays adds no more rows than a small one.
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark import presets
-from vaxspark.functions import parse_compact_date
+from vaxspark.functions import parse_compact_date, starts_with_any
 from vaxspark.operators.coverage import UF, count_doses
-from vaxspark.operators.outcomes import ADMISSION_DATE_FORMAT, filter_diagnosis
+from vaxspark.operators.outcomes import ADMISSION_DATE_FORMAT, DEATH_DATE_FORMAT, death_age_years, filter_diagnosis
 
 ADMITTED, DISCHARGED = "DT_INTER", "DT_SAIDA"
 
@@ -73,6 +74,29 @@ def coverage_at_admission(prepared: DataFrame, stays: DataFrame, state_dim: Data
     )
 
 
+def fatal_stay_causes(stays: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Influenza stays that ended in death, with the number of death
+    certificates that fit the patient and how many of them name influenza.
+
+    Nothing identifies a patient in both tables.  A certificate fits if day of
+    death, municipality, sex and age in years agree; NULL fits nothing.
+    """
+    keys = ["data_obito", "municipality", "sex", "age"]
+    dead = influenza_stays(stays.where("MORTE = 1"), DISCHARGED).select(
+        "N_AIH", "uf", F.col(DISCHARGED).alias("data_obito"), F.col("MUNIC_RES").alias("municipality"),
+        F.when(F.col("SEXO") == "1", "1").when(F.col("SEXO") == "3", "2").alias("sex"), F.col("IDADE").alias("age"),
+    )
+    certificates = deaths.select(
+        parse_compact_date(F.col("DTOBITO"), DEATH_DATE_FORMAT).alias("data_obito"), F.col("CODMUNRES").alias("municipality"),
+        F.col("SEXO").alias("sex"), death_age_years().alias("age"), starts_with_any(F.col("CAUSABAS"), presets.ICD_INFLUENZA).alias("flu"),
+    )
+    counts = certificates.dropna(subset=keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("certidoes"), F.count_if("flu").alias("certidoes_gripe")
+    )
+    found = dead.join(counts, keys, "left").fillna(0, ["certidoes", "certidoes_gripe"])
+    return found.select("N_AIH", "uf", "data_obito", "certidoes", "certidoes_gripe")
+
+
 def whole_weeks(start: str, end: str) -> tuple[date, date]:
     """The first and the last Monday of the weeks that lie within a period."""
     first, after = date.fromisoformat(start), date.fromisoformat(end) + timedelta(1)

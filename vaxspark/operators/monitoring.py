@@ -82,6 +82,64 @@ def coverage_outcome_lag(
     )
 
 
+def coverage_effect(
+    doses: DataFrame, admissions: DataFrame, deaths: DataFrame, state_dim: DataFrame,
+    start: str = presets.STUDY_START, end: str = presets.STUDY_END,
+) -> DataFrame:
+    """By how much a state's monthly outcomes per 100,000 residents change for
+    each dose per 100 residents that it had given before the month.
+
+    Least squares with a constant for each state and each month, so lasting
+    differences between states and the season don't count.  Every state has
+    every month, so taking off both means and adding the overall one leaves
+    what the constants can't explain.  The effect and its standard error are
+    NULL if nothing is left of the coverage, or too few observations are.
+    ``doses``, ``admissions`` and ``deaths`` are counts per state, year and month.
+    """
+    (first_year, first_month), (last_year, last_month) = (map(int, day.split("-")[:2]) for day in (start, end))
+    first, last = first_year * 12 + first_month - 1, last_year * 12 + last_month - 1
+    month = _month_number(F.col("ano_vacina"), F.col("mes"))
+    values = ("total_doses", "internacoes", "obitos")
+    # Doses from before the first month count for all; they get a month of their own.
+    grid = _populated(state_dim).withColumn("month", F.explode(F.sequence(F.lit(first - 1), F.lit(last))))
+    for counts, value in zip((doses, admissions, deaths), values):
+        dated = counts.withColumn("month", F.greatest(month, F.lit(first - 1)) if value == "total_doses" else month).where(month.isNotNull())
+        grid = grid.join(dated.groupBy(UF, "month").agg(F.sum(value).alias(value)), [UF, "month"], "left").fillna(0, [value])
+    before = Window.partitionBy(UF).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    rates = [
+        F.struct(F.lit(name).alias("desfecho"), (F.col(name) / F.col("populacao") * 100_000).alias("y")) for name in values[1:]
+    ]
+    observed = (
+        grid.withColumn("x", F.sum("total_doses").over(before) / F.col("populacao") * 100)
+        .where(F.col("month") >= first)
+        .select(UF, "month", "x", F.inline(F.array(*rates)))
+    )
+
+    def rest(name: str) -> Column:
+        means = (F.avg(name).over(Window.partitionBy("desfecho", *keys)) for keys in ([UF], ["month"], []))
+        of_state, of_month, of_all = means
+        return F.col(name) - of_state - of_month + of_all
+
+    sums = (
+        observed.select("desfecho", UF, "x", rest("x").alias("a"), rest("y").alias("b"))
+        .groupBy("desfecho")
+        .agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct(UF).alias("states"), F.sum(F.col("x") * F.col("x")).alias("xx"),
+            *(F.sum(F.col(p) * F.col(q)).alias(p + q) for p, q in ("aa", "ab", "bb")),
+        )
+    )
+    freedom = F.col("n") - F.col("states") - (last - first + 1)
+    # Below this, what is left of the coverage is rounding.
+    known = (freedom >= 1) & (F.col("aa") > 1e-20 * F.col("xx"))
+    effect = F.when(known, F.try_divide("ab", "aa"))
+    unexplained = F.greatest(F.col("bb") - F.col("ab") * effect, F.lit(0.0))
+    error = F.when(known, F.sqrt(F.try_divide(F.try_divide(unexplained, freedom), F.col("aa"))))
+    names = observed.sparkSession.createDataFrame([(name,) for name in values[1:]], "desfecho string")
+    return names.join(sums, "desfecho", "left").select(
+        "desfecho", F.coalesce("n", F.lit(0)).alias("n"), effect.alias("efeito"), error.alias("erro_padrao")
+    )
+
+
 def low_uptake_groups(prepared: DataFrame, state_dim: DataFrame) -> DataFrame:
     """Each priority group's doses per 100,000 residents in each state, and
     their ratio to the country's, lowest first.

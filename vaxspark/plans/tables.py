@@ -456,6 +456,16 @@ def coverage_outcome_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def coverage_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a state's outcomes fall as its own coverage rises."""
+    return monitoring.coverage_effect(
+        coverage.doses_state_month(prepared_doses(spark, tables_dir)),
+        outcomes.admissions_state_month(admission_acts(spark, tables_dir)),
+        outcomes.deaths_state_month(death_records(spark, tables_dir)),
+        state_dim(spark, tables_dir),
+    )
+
+
 def low_uptake_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priority groups that each state vaccinates least compared with the country."""
     return monitoring.low_uptake_groups(prepared_doses(spark, tables_dir), state_dim(spark, tables_dir))
@@ -497,6 +507,11 @@ def coverage_at_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fatal_stay_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Death certificates that fit influenza patients who died in hospital."""
+    return hospital.fatal_stay_causes(admission_stays(spark, tables_dir), death_records(spark, tables_dir))
+
+
 def outbreak_onsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When influenza admissions in a state left their usual weekly level."""
     return hospital.outbreak_onsets(admission_stays(spark, tables_dir))

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,23 +24,18 @@ from vaxspark.sources.raw import in_folders, read_doses
 STORE_KEYS = ("ano", "uf")
 
 
-def _is_missing_path(error: AnalysisException) -> bool:
-    return (error.getCondition() or "") == "PATH_NOT_FOUND"
-
-
 def _stored_pairs(
     spark: SparkSession, path: str, states: Sequence[str] | None, years: Sequence[object] | None
 ) -> set[tuple[str, str]]:
-    """The ``(ano, uf)`` pairs that the store has; none if it doesn't exist."""
-    if states is not None and not states:
-        return set()
-    try:
-        store = in_folders(spark.read.schema(schemas.PREPARED_STORE).parquet(path), states, years)
-        return {(r["ano"], r["uf"]) for r in store.select(*STORE_KEYS).distinct().collect()}
-    except AnalysisException as error:
-        if not _is_missing_path(error):
-            raise
-        return set()
+    """The ``(ano, uf)`` pairs that the store has, from the names of its
+    folders; none if it doesn't exist.  No job runs for this."""
+    jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folders = jvm.org.apache.hadoop.fs.Path(f"{path}/{'/'.join(f'{key}=*' for key in STORE_KEYS)}")
+    found = folders.getFileSystem(hadoop).globStatus(folders) or []
+    names = (status.getPath().toString().split("/")[-len(STORE_KEYS):] for status in found)
+    pairs = {tuple(name.split("=", 1)[1] for name in pair) for pair in names}
+    chosen = None if years is None else {str(year) for year in years}
+    return {(ano, uf) for ano, uf in pairs if (chosen is None or ano in chosen) and (states is None or uf in map(str, states))}
 
 
 def write_prepared(
