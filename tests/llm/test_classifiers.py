@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, prose
-from vaxspark.llm import language, quality_classifier, toxicity
+from vaxspark.llm import language, quality_classifier, simhash, toxicity, word_repeats
 from vaxspark.llm.labelled import held_out, sample_ids
 
 
@@ -75,7 +75,7 @@ def test_language(spark):
     sounds = {"en": "the of ing wh", "de": "der sch ung ch", "fr": "eau les que oi", "es": "los cion que rr"}
     draw = random.Random(4)
     rows = [(i, " ".join("".join(draw.choices(s.split(), k=3)) for _ in range(25)), code) for i, (code, s) in enumerate(list(sounds.items()) * 40)]
-    rows += [(1000 + i, t, "en") for i, t in enumerate(ODD_TEXTS)] + [(2000, "123 456 !", "fr"), (2001, "the of ing", None)]
+    rows += [(1000 + i, t, "en") for i, t in enumerate(ODD_TEXTS)] + [(2000, "123 456 !", "fr"), (2002, "½ ² ①②", "en"), (2001, "the of ing", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("held_out", held_out(F.col("doc_id"), 4, 2))
     model = language.fit(docs.where("not held_out"))
     found = docs.withColumn("said", language.identify(F.col("text"), model)).select("*", "said.*").collect()
@@ -95,6 +95,19 @@ def test_nothing_to_learn_from(spark):
     assert [r[0]["language"] for r in docs.select(language.identify(F.col("text"), language.fit(docs))).collect()] == ["und", "und"]
 
 
+def test_invalid_characters(spark):
+    """Texts as a crawl may hold them, with a byte that isn't UTF-8."""
+    docs = spark.sql("SELECT id AS doc_id, cast(concat(X'FF', cast(' some words' AS binary)) AS string) AS text, 'en' AS lang, id % 2 AS label FROM range(8)")
+    labels = docs.select("doc_id", "label")
+    for column in (
+        quality_classifier.score(F.col("text"), quality_classifier.fit(docs, labels)), toxicity.score(F.col("text"), toxicity.fit(docs, labels)),
+        language.identify(F.col("text"), language.fit(docs)),
+    ):
+        assert docs.select(column).collect()
+    assert {r["kept"] for r in word_repeats.without_repeats(docs, 3).collect()} == {""}
+    assert simhash.near_duplicates(docs, words_each=4, max_bits=4).count() == 8
+
+
 def test_samples_are_bounded_and_stable(spark):
     labels = spark.range(500).select(F.col("id").alias("doc_id"), F.lit(1).alias("label"))
     first = {r["doc_id"] for r in sample_ids(labels, 20).collect()}

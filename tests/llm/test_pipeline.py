@@ -41,6 +41,19 @@ def test_each_stage_takes_effect(spark, scratch):
     assert set(seen["source_mix"]) <= ids | {300, 301}
 
 
+def test_columns_named_like_results_are_kept(spark, scratch):
+    """Each stage returns the text that was in them."""
+    names = ("n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept rejected_by fp component_id n_bytes n_removed "
+             "n_spans n_hit n_items item_ids token at run size source_size target copies").split()
+    folder = tables(spark, scratch, [(i, prose(120, i, 9_000)) for i in range(20)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *(f"concat(doc_id, '{name}') AS {name}" for name in names))
+    for _, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, folder)
+        assert found.columns == docs.columns
+        rows = found.collect()
+        assert len(rows) > 10 and all(r[name] == f"{r.doc_id}{name}" for r in rows for name in names)
+
+
 def test_repeated_rows_and_rows_without_id(spark, scratch):
     """A document loaded twice stays once, and a benchmark passage goes even
     from a row without id."""

@@ -32,7 +32,7 @@ def features_of(
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t).astype(np.float32).tobytes() for t in texts])
 
-    rows = docs.join(F.broadcast(labels), "doc_id").select("doc_id", packed("text").alias("x"), "label")
+    rows = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("doc_id", packed(F.make_valid_utf8("text")).alias("x"), "label")
     found = sorted(map(tuple, rows.collect()))
     if not found:
         return np.zeros((0, len(features(None))), np.float32), np.zeros(0, object)

@@ -36,9 +36,14 @@ FAMILIES = {
     "semitic": "am ar he mt",
 }
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
+#: Letters, and a few signs like ½ that aren't.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str | None) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text or ""))
+
+
 def family(language: str) -> str:
     return _FAMILY_OF.get(re.split("[-_]", language.lower())[0], language)
 
@@ -135,11 +140,11 @@ def identify(text: Column, model: Model) -> Column:
     @F.pandas_udf("language string, score double")
     def column(texts: pd.Series) -> pd.DataFrame:
         out = [(UNKNOWN, 0.0)] * len(texts)
-        at = [i for i, t in enumerate(texts) if t and model.languages and _LETTER.search(t)]
+        at = [i for i, t in enumerate(texts) if model.languages and has_letter(t)]
         for start in range(0, len(at), 256):
             some = at[start : start + 256]
             for i, said in zip(some, model.predict(np.stack([triples(texts.iloc[j]) for j in some]))):
                 out[i] = said
         return pd.DataFrame(out, columns=["language", "score"])
 
-    return column(text)
+    return column(F.make_valid_utf8(text))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxspark.llm.tables import saved, small_side, word_count
+from vaxspark.llm.tables import restored, saved, set_aside, small_side, word_count
 
 RESULTS = ("size", "source_size", "target", "copies")
 SEEDS = 16
@@ -80,9 +80,12 @@ def mix(
     return with_targets(sized, chosen).withColumn("copies", copies(F.col("_seed"))).drop("_mixed_source", "_seed")
 
 
-def mixed_corpus(docs: DataFrame, weights: Sequence[float], **options) -> DataFrame:
+def mixed_corpus(
+    docs: DataFrame, weights: Sequence[float], text: str = "text", doc_id: str = "doc_id", source: str = "source", **options
+) -> DataFrame:
     """The documents that the mix takes, each as often as it takes it, with
-    the columns of ``docs``."""
-    taken = mix(docs, weights, **options)
+    the columns of ``docs`` unchanged."""
+    used = (text, doc_id, source)
+    taken = mix(set_aside(docs, *used), weights, text=text, doc_id=doc_id, source=source, **options)
     repeated = taken.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return restored(repeated, docs, *used)

@@ -81,7 +81,8 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Neighbours:
     """Neighbours from ``docs(doc_id, text)`` and ``labels(doc_id, label)``
-    with labels 0 and 1; at most ``rows`` labelled texts are used."""
+    with labels 0 and 1; at most ``rows`` labelled texts are used.  Without
+    any, every text scores 0.5."""
     x, y = features_of(docs, sample_ids(labels.where("label is not null"), rows), terms)
     _, axes = np.linalg.eigh(x.T @ x)
     axes = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
@@ -97,4 +98,4 @@ def score(text: Column, model: Neighbours) -> Column:
         rows = [terms(t).astype(np.float32) for t in texts]
         return pd.Series(model.scores(np.stack(rows)).astype(float) if rows else np.zeros(0))
 
-    return column(text)
+    return column(F.make_valid_utf8(text))

@@ -56,7 +56,7 @@ def fingerprint(text: Column, words_each: int = 4) -> Column:
     def column(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_of(t, words_each) for t in texts], dtype="int64")
 
-    return column(text)
+    return column(F.make_valid_utf8(text))
 
 
 def _blocks(fingerprints: int, max_bits: int) -> int:

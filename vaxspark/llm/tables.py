@@ -38,6 +38,21 @@ def small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
+#: Column that holds what ``set_aside`` puts away.
+ASIDE = "_aside"
+
+
+def set_aside(df: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used``, and all others in one, so that no column that an
+    operator adds takes the place of a given one."""
+    others = [F.col(f"`{name}`") for name in df.columns if name not in used]
+    return df.select(*used, (F.struct(*others) if others else F.lit(None)).alias(ASIDE))
+
+
+def restored(df: DataFrame, like: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``like``, which ``set_aside(like, *used)`` went through
+    an operator to become ``df``."""
+    return df.select(*(F.col(name) if name in used else F.col(ASIDE)[name].alias(name) for name in like.columns))
 
 
 def word_count(text: Column) -> Column:

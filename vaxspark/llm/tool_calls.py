@@ -27,6 +27,13 @@ JSON_TYPES = {
 
 KEY = ["conv_id", "call_id"]
 
+#: Levels settled between two checkpoints.
+STEPS = 4
+
+#: A text in JSON, or a whole number with a fraction of zero.  What repeats
+#: inside a text never gives anything back, so its length doesn't matter.
+_WHOLE = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d+)\.0(?=[,\]}])'
+
 
 def first_results(results: DataFrame) -> DataFrame:
     """The earliest result of each call; the first in text order on a tie."""
@@ -43,36 +50,33 @@ def first_results(results: DataFrame) -> DataFrame:
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``(conv_id, call_id, level)``: how many calls must come before this one
-    in its chain of needs; null if the chain runs in a circle.
-
-    Each call points to the call that it needs.  In every round a call takes
-    over the pointer of the call that it points to, so that pointers reach
-    twice as far.  Calls are done when they point to none; when a round
-    completes no call, the others are in a circle or need one that is.
-    A need that isn't a call of the conversation counts as none.
+    """``(conv_id, call_id, level)``: the length of the longest chain of calls
+    that must come before this one; null if it needs itself, also through others.
+
+    A call that needs several has a row for each.  Every round settles the
+    calls whose needs are settled, several steps at a time; when one settles
+    none, the others are in a circle or need one that is.  A need that isn't
+    a call of the conversation counts as none.
     """
-    unique = calls.where("call_id is not null").groupBy(*KEY).agg(F.min("needs").alias("needs"))
-    known = unique.select("conv_id", F.col("call_id").alias("needs"), F.lit(1).alias("level"))
-    state = saved(
-        unique.join(known, ["conv_id", "needs"], "left").select(
-            *KEY, F.when(F.col("level") == 1, F.col("needs")).alias("needs"), F.coalesce("level", F.lit(0)).alias("level")
-        )
-    )
-    waiting = state.where("needs is not null").count()
+    named = calls.where("call_id is not null")
+    settled = named.select(*KEY).distinct()
+    ids = settled.withColumnRenamed("call_id", "needs")
+    edges = saved(named.select(*KEY, "needs").distinct().join(ids, ["conv_id", "needs"], "left_semi"))
+    levels = saved(settled.join(edges, KEY, "left_anti").withColumn("level", F.lit(0)))
+    waiting = edges.select(*KEY).distinct().count()
     while waiting:
-        further = state.select(
-            "conv_id", F.col("call_id").alias("needs"), F.col("needs").alias("next"), F.col("level").alias("more")
-        )
-        state = saved(
-            state.join(further, ["conv_id", "needs"], "left").select(
-                *KEY, F.col("next").alias("needs"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")
+        known = levels
+        for _ in range(STEPS):
+            needed = known.select("conv_id", F.col("call_id").alias("needs"), F.col("level").alias("before"))
+            found = edges.join(needed, ["conv_id", "needs"], "left").groupBy(*KEY).agg(
+                F.when(F.count_if(F.col("before").isNull()) == 0, F.max("before") + 1).alias("level")
             )
-        )
-        before, waiting = waiting, state.where("needs is not null").count()
+            known = levels.where("level = 0").union(found.where("level is not null"))
+        levels = saved(known)
+        before, waiting = waiting, edges.join(levels, KEY, "left_anti").select(*KEY).distinct().count()
         if waiting == before:
             break
-    return state.select(*KEY, F.when(F.col("needs").isNull(), F.col("level")).alias("level"))
+    return settled.join(levels, KEY, "left").select(*KEY, "level")
 
 
 def argument_problems(arguments: Column, parameters: Column) -> Column:
@@ -108,15 +112,22 @@ def argument_problems(arguments: Column, parameters: Column) -> Column:
 
 
 def _json(**fields: Column) -> Column:
-    """Canonical JSON: keys in order, no white space, absent where null."""
-    return F.to_json(F.struct(*(fields[name].alias(name) for name in sorted(fields))))
+    """Canonical JSON: keys in order, no white space, absent where null, and
+    whole numbers without a fraction."""
+    return F.regexp_replace(F.to_json(F.struct(*(fields[name].alias(name) for name in sorted(fields)))), _WHOLE, "$1$2")
+
+
+def parsed(text: Column) -> Column:
+    """JSON as a variant; a text that isn't JSON as itself."""
+    return F.coalesce(F.try_parse_json(text), F.variant_get(F.parse_json(F.to_json(F.array(text))), "$[0]", "variant"))
 
 
 def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row for each message and for each call.
 
     Input: ``messages(conv_id, turn, role, text)``, ``calls(conv_id, turn,
-    call_id, needs, tool, arguments)`` with JSON text as arguments,
+    call_id, needs, tool, arguments)`` with JSON text as arguments and, where a
+    call needs several others, a row for each of them,
     ``results(conv_id, turn, call_id, content)`` and ``tools(tool,
     parameters)``.  Other columns are ignored.
 
@@ -125,14 +136,17 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tool
     ``message``, canonical JSON.  Sorting by the first four columns gives the
     conversation in order, with nulls first.  Calls without an identifier,
     in a circle of needs, answered before they were made, or with arguments
-    that don't fit are kept and say so in ``problems``.  Repeated messages
-    and calls are kept as they are.  Results without a call are left out.
+    that don't fit are kept and say so in ``problems``; arguments that aren't
+    JSON are kept as text.  Repeated messages are kept as they are, and so are
+    repeated calls that need nothing.  Results without a call are left out.
     """
     schemas = small_side(tools.groupBy("tool").agg(F.min("parameters").alias("parameters")))
+    needy = calls.where("needs is not null").select("conv_id", "turn", "call_id", "tool", "arguments").distinct()
+    once = calls.where("needs is null").select(*needy.columns).union(needy)
     linked = (
-        calls.select("conv_id", "turn", "call_id", "tool", F.try_parse_json("arguments").alias("arguments"))
-        .join(first_results(results), KEY, "left")
-        .join(call_levels(calls), KEY, "left")
+        once.select("conv_id", "turn", "call_id", "tool", parsed(F.col("arguments")).alias("arguments"))
+        .join(first_results(results).hint("shuffle_hash"), KEY, "left")
+        .join(call_levels(calls).hint("shuffle_hash"), KEY, "left")
         .join(schemas, "tool", "left")
     )
     notes = F.concat(

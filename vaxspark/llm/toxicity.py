@@ -16,16 +16,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark.llm.labelled import features_of, sample_ids
 from vaxspark.llm.tables import saved
 
-#: Most labelled texts that voters are chosen and weighed on.
+#: Most labelled texts that voters are chosen and weighed on, half of them
+#: toxic if there are so many.  Terms are counted in all labelled texts.
 LABELLED_ROWS = 6000
-CANDIDATES = 2000
-VOTERS = 400
+#: Suspicious terms that each of these toxic texts puts forward.
+TERMS_EACH = 12
 #: Toxic texts must be at least this share of all texts that have a term.
 LEAST_SHARE = 0.95
 #: Terms that may pass for toxic by chance alone, on average.
@@ -33,6 +34,9 @@ CHANCE_TERMS = 1
 #: Each toxic text should be seen by so many voters.
 VOTERS_EACH = 5
 
+#: Evidence against toxicity where nothing was learned.
+NEVER = -20.0
+
 #: Common insults.
 LEXICON = (
     "asshole bastard clown disgusting dumb idiot imbecile loser moron pathetic scum stupid trash worthless "
@@ -42,7 +46,7 @@ LEXICON = (
 ).split()
 
 _WORD = re.compile(r"[^\W\d_]+")
-_BEGINNINGS = range(5, 8)
+_BEGINNINGS = range(4, 8)
 #: Marks a term that must be the whole word.
 _WHOLE = "."
 
@@ -80,12 +84,14 @@ class Model(NamedTuple):
     bias: float
 
 
-def candidates(docs: DataFrame, labels: DataFrame) -> list[str]:
-    """The lexicon, and the terms that are most frequent in toxic texts, rare
-    in others, and in more toxic texts than chance explains.
+def candidates(docs: DataFrame, labels: DataFrame, sample: DataFrame) -> list[str]:
+    """The lexicon, and suspicious terms: rare in other than toxic texts, and
+    in more toxic texts than chance explains.
 
-    Toxic texts in which the same word stands before a term count once, so
-    that copies of one text don't make all its words suspicious.
+    Each toxic text of ``sample`` puts forward the most frequent that it has,
+    so that a common language doesn't crowd out the others.  Toxic texts in
+    which the same word stands before a term count once, so that copies of
+    one text don't make all its words suspicious.
     """
 
     @F.pandas_udf("array<struct<term string, before string>>")
@@ -93,9 +99,10 @@ def candidates(docs: DataFrame, labels: DataFrame) -> list[str]:
         return pd.Series([[{"term": t, "before": b} for t, b in terms(text).items()] for text in texts])
 
     share = labels.agg(F.avg("label")).first()[0] or 0.5
+    texts = docs.select("doc_id", "text")
     by_term = saved(
-        docs.join(F.broadcast(labels), "doc_id")
-        .select("label", F.explode(all_terms("text")).alias("t"))
+        texts.join(labels, "doc_id")
+        .select("label", F.explode(all_terms(F.make_valid_utf8("text"))).alias("t"))
         .groupBy("t.term", "t.before")
         .agg(F.max("label").alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
         .groupBy("term")
@@ -104,7 +111,12 @@ def candidates(docs: DataFrame, labels: DataFrame) -> list[str]:
     enough = math.log(CHANCE_TERMS / max(by_term.count(), 2)) / math.log(min(max(share, 1e-6), 0.5))
     in_all = F.col("toxic") + F.col("clean")
     suspicious = by_term.where((F.col("toxic") >= enough) & (F.col("toxic") >= LEAST_SHARE * in_all))
-    found = {r["term"]: r["toxic"] for r in suspicious.orderBy(F.desc("toxic"), "term").limit(CANDIDATES).collect()}
+    own = texts.join(F.broadcast(sample.where("label = 1")), "doc_id").select(
+        "doc_id", F.explode(all_terms(F.make_valid_utf8("text"))["term"]).alias("term")
+    )
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("toxic"), F.desc(F.length("term")), "term"))
+    best = own.join(suspicious, "term").withColumn("place", place).where(F.col("place") <= TERMS_EACH)
+    found = {r["term"]: r["toxic"] for r in best.select("term", "toxic").distinct().collect()}
     # A beginning that is no more frequent than a longer term says the same.
     by_text = sorted(found)
     extended = {t for t, longer in zip(by_text, by_text[1:]) if longer.startswith(t) and found[longer] == found[t]}
@@ -116,7 +128,7 @@ def chosen(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     Taking the one that adds most keeps a group of copies from filling the
     list with its own words."""
     missing, left, out = np.full(int(toxic.sum()), VOTERS_EACH, dtype=np.float32), votes[toxic].copy(), []
-    while len(out) < VOTERS:
+    while True:
         gain = (missing > 0) @ left
         best = int(gain.argmax()) if len(gain) else 0
         if not len(gain) or gain[best] <= 0:
@@ -179,11 +191,13 @@ def linear(votes: np.ndarray, posterior: np.ndarray, rounds: int = 25, penalty:
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Model:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, label)`` with
-    labels 0 and 1; at most ``rows`` labelled texts are used."""
-    sample = sample_ids(labels.where("label is not null"), rows).persist()
-    names = candidates(docs, sample)
-    votes, toxic = features_of(docs, sample, Voters(names))
-    sample.unpersist()
+    labels 0 and 1; voters are weighed on at most ``rows`` labelled texts.
+    Without a toxic one, no text is taken for toxic."""
+    known = labels.where("label is not null").select("doc_id", "label")
+    sample = saved(sample_ids(known.where("label = 1"), rows // 2).union(sample_ids(known.where("label = 0"), rows - rows // 2)))
+    if sample.where("label = 1").isEmpty():
+        return Model(Voters(()), np.zeros(0, np.float32), NEVER)
+    votes, toxic = features_of(docs, sample, Voters(names := candidates(docs, known, sample)))
     toxic = toxic.astype(bool)
     some = chosen(votes, toxic)
     votes = votes[:, some]
@@ -199,4 +213,4 @@ def score(text: Column, model: Model) -> Column:
     def column(texts: pd.Series) -> pd.Series:
         return pd.Series([float(_logistic(model.voters(t) @ model.weights + model.bias)) for t in texts], dtype=float)
 
-    return column(text)
+    return column(F.make_valid_utf8(text))

@@ -65,7 +65,7 @@ def _steps(docs: pa.Table, window: int, text: str) -> Steps:
         stay = np.flatnonzero(~gone[i:j]) + i
         kept.append(b" ".join([data[a:b].tobytes() for a, b in zip(starts[stay], ends[stay])]))
     removed = np.concatenate([[0], np.cumsum(gone)])
-    results = {"n_words": last - first, "n_removed": removed[last] - removed[first], "kept": [k.decode() for k in kept]}
+    results = {"n_words": last - first, "n_removed": removed[last] - removed[first], "kept": [k.decode("utf-8", "replace") for k in kept]}
     for name, column in results.items():
         docs = docs.append_column(name, pa.array(column))
     yield docs
@@ -80,7 +80,7 @@ def without_repeats(
     A word goes if a window of ``window`` words that covers it also starts
     anywhere else, in the same text or another.  Windows are judged on the
     input and never cross texts.  A null text has no words and keeps an empty
-    text.  Columns of ``docs`` named like a result are replaced.
+    text; bytes that aren't valid UTF-8 are replaced.  Columns of ``docs`` named like a result are replaced.
     """
     results = StructType.fromDDL("n_words long, n_removed long, kept string")
     return compare(docs, lambda rows: _steps(rows, window, text), 1, results, text, batch_bytes)
