@@ -12,7 +12,7 @@ Five stages, each reading what the one before has written:
    its share of words.
 
 A stage takes ``(spark, docs, tables_dir)`` and returns documents with the
-columns it was given.  Ids may repeat or be null: stages 2 and 4 tell rows
+columns it was given, unchanged but for ``text`` and ``n_chars`` in stage 3.  Ids may repeat or be null: stages 2 and 4 tell rows
 apart by a key of their own.  An empty table stays empty.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vaxspark.llm import byte_repeats, decontamination, mixing, quality_rules, simhash
 from vaxspark.llm.queries import SOURCE_WEIGHTS
-from vaxspark.llm.tables import read, saved, small_side, stored
+from vaxspark.llm.tables import read, restored, saved, set_aside, small_side, stored
 
 #: Column that tells rows apart within a stage.
 KEY = "_row_key"
@@ -44,7 +44,7 @@ def _without(keyed: DataFrame, keys: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return _columns(quality_rules.apply_rules(docs).where("kept"), docs)
+    return restored(quality_rules.apply_rules(set_aside(docs, "text")).where("kept"), docs, "text")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,13 +57,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    cut = byte_repeats.without_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
+    used = ("text", *({"n_chars"} & set(docs.columns)))
+    cut = byte_repeats.without_repeats(set_aside(docs, *used)).where("n_removed = 0 or n_removed < n_bytes")
     whole = F.make_valid_utf8(F.col("kept").cast("string"))
     changed = cut.withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
+    if "n_chars" in used:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         changed = changed.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
-    return _columns(changed, docs)
+    return restored(changed, docs, *used)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
