@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from tests.llm.texts import corpus, prose
+from vaxspark.llm import decontamination
 from vaxspark.llm.decontamination import find_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -75,6 +76,25 @@ def test_near_matches_with_words_that_the_corpus_has_elsewhere(spark):
     assert sum(got.values()) > 100
 
 
+def test_repeated_rows_and_rows_without_id(spark):
+    passage = prose(30, 9, 10_000)
+    docs = spark.createDataFrame([(1, passage), (2, passage), (2, passage), (None, passage), (None, None), (None, "x")], "doc_id long, text string")
+    found = find_passages(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"]) for r in found.collect()) == [
+        (0, 0, 0), (0, 1, 0), (0, 30, 30), (1, 30, 30), (2, 30, 30), (2, 30, 30),
+    ]
+
+
+def test_a_common_phrase_gives_no_candidates(spark):
+    """Documents and items that share only how questions begin."""
+    stem = "which of the following is the"
+    docs = spark.createDataFrame([(i, f"{prose(20, i)} {stem} {prose(20, 500 + i, 10_000)}") for i in range(80)], "row long, text string")
+    items = spark.createDataFrame([(i, f"{stem} {prose(12, 900 + i, 10_000)}") for i in range(60)], "item_id long, text string")
+    words = decontamination.passages(items, 10, "text", "item_id")
+    wanted = decontamination.seeds(words, decontamination.word_counts(docs, words), 8)
+    assert decontamination.likely_starts(decontamination.build_index(docs, wanted, 10), wanted).count() < 80
+
+
 def test_empty_tables(spark):
     no_docs = spark.createDataFrame([], "doc_id long, text string")
     no_items = spark.createDataFrame([], "item_id long, text string")

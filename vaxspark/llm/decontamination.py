@@ -1,11 +1,13 @@
 """Find benchmark passages in a corpus with a positional inverted index.
 
-The index holds a posting (token, document, position) for each corpus word
-that the benchmark also has, and marks where a run of a few benchmark words
-begins.  A passage is looked up by its runs: each posting of one places the
-passage in a document at one start.  A few changed words can't touch all runs
-of a window, so where enough of these lists, moved by the runs' offsets in the
-passage, agree on a start, they are intersected with the lists of all words.
+A few changed words can't touch all rare words of a window: of its rarest
+ones, two more than may change, at least two stay where they were.  So the
+index holds a posting (document, position) for each pair of words, at each
+distance, that is among the rarest of a window.  A posting places the passage
+in a document at one start, where all words are then compared.
+
+Pairs of rare words have short lists even where documents and benchmark share
+a common phrase: a pair that lies in the phrase alone is never looked up.
 """
 
 from __future__ import annotations
@@ -19,12 +21,8 @@ from vaxspark.llm.tables import saved, small_side, stored
 
 #: Everything ASCII but digits and lower-case letters parts words.
 _PARTS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Posted at the position after a document's last word; no word is empty.
-END = ""
-#: Most words of a run.  Longer runs are rarer, but a changed word breaks more of them.
-RUN = 3
-
-RESULTS = ("n_words", "n_hit", "n_items", "item_ids", "n_near_items")
+#: Most numbers of eight bytes in a lookup set that is sent to every executor.
+KEYS = 2_000_000
 
 
 def tokens(text: Column) -> Column:
@@ -36,77 +34,82 @@ def tokens(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(lowered, _PARTS), ""), F.array().cast("array<string>"))
 
 
-def run_length(window: int, near: int) -> int:
-    """Words of a run, so that a window with ``near`` words in place has two
-    whole runs or, if that can't be, as many single words."""
-    return max(1, min(RUN, (window - 1) // (max(window - near, 0) + 1)))
-
-
-def _placed(df: DataFrame, length: int, *keep: str) -> DataFrame:
-    """``(*keep, at, token, run)`` for each word of the array ``words``;
-    ``run`` is a hash of the ``length`` words from there on, null if there are
-    fewer."""
-    names = [f"w{i}" for i in range(length)]
-    moved = [F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(name) for i, name in enumerate(names)]
-    each = df.select(*keep, *moved).select(*keep, F.posexplode(F.arrays_zip(*names)).alias("at", "w"))
-    run = F.when(F.col(f"w.{names[-1]}").isNotNull(), F.xxhash64(*(f"w.{name}" for name in names)))
-    return each.select(*keep, "at", F.col("w.w0").alias("token"), run.alias("run"))
+def _pair(first: Column, second: Column, distance: Column | int) -> Column:
+    """The name of two hashed words at a distance; 0 stands for a single word."""
+    return F.xxhash64(first, second, F.lit(distance) if isinstance(distance, int) else distance)
 
 
-def build_index(
-    docs: DataFrame, vocabulary: DataFrame, runs: DataFrame, length: int, text: str = "text", doc_id: str = "doc_id"
-) -> DataFrame:
-    """Postings ``(doc_id, at, token, run)`` of the words in
-    ``vocabulary(token)``, and of every document's end, written to the shared
-    checkpoint folder.  ``run`` is null unless it is in ``runs(run)``."""
-    words = docs.select(F.col(doc_id).alias("doc_id"), F.array_append(tokens(F.col(text)), F.lit(END)).alias("words"))
-    known = vocabulary.select("token").union(vocabulary.sparkSession.createDataFrame([(END,)], "token string"))
-    postings = _placed(words, length, "doc_id").join(small_side(saved(known)), "token")
-    marked = postings.join(small_side(saved(runs.select("run", F.col("run").alias("known_run")))), "run", "left")
-    return stored(marked.select("doc_id", "at", "token", F.col("known_run").alias("run")), "postings")
-
-
-def passages(benchmark: DataFrame, window: int, length: int, text: str, item_id: str) -> DataFrame:
-    """``(item, item_id, width, offset, token, run)`` for each word of each
-    item; ``width`` is the window, or the whole item if it is shorter."""
+def passages(benchmark: DataFrame, window: int, text: str, item_id: str) -> DataFrame:
+    """``(item, item_id, width, offset, token)`` for each word of each item;
+    ``width`` is the window, or the whole item if it is shorter."""
     items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), tokens(F.col(text)).alias("words")).distinct()
     numbered = saved(items.where(F.size("words") > 0)).withColumn("item", F.monotonically_increasing_id())
-    sized = saved(numbered.withColumn("width", F.least(F.size("words"), F.lit(window))))
-    return saved(_placed(sized, length, "item", "item_id", "width").withColumnRenamed("at", "offset"))
-
-
-def likely_starts(index: DataFrame, words: DataFrame, near: int, length: int) -> DataFrame:
-    """``(doc_id, item, start)``: every place where a window of an item can
-    have ``near`` words in place, and few others.
-
-    Each word that isn't in place breaks at most ``length`` runs, so the
-    others must be there.  Items shorter than a run need all their words.
-    """
-    changed = F.col("width") - F.least("width", F.lit(near))
-    whole = F.greatest(F.lit(1), F.col("width") - length + 1 - length * changed)
-    by_run = words.where("run is not null").select("item", "offset", "run", whole.alias("needed"))
-    by_word = words.where(F.col("width") < length).select("item", "offset", "token", F.col("width").alias("needed"))
-    placed = [
-        index.join(small_side(saved(seeds)), key).select("doc_id", "item", (F.col("at") - F.col("offset")).alias("start"), "needed")
-        for key, seeds in (("run", by_run), ("token", by_word))
-    ]
-    agreed = placed[0].union(placed[1]).groupBy("doc_id", "item", "start", "needed").agg(F.count(F.lit(1)).alias("n"))
-    return agreed.where("n >= needed").select("doc_id", "item", "start")
-
-
-def matches(index: DataFrame, words: DataFrame, near: int, length: int) -> DataFrame:
-    """``(doc_id, item, item_id, width, start, offset, in_place)``: for each
-    word found where its passage puts it, how many words of the window that
-    begins with it are in place; only windows with at least ``near`` of them,
-    or all if they are fewer."""
-    starts = saved(likely_starts(index, words, near, length))
-    wanted = starts.join(small_side(words.drop("run")), "item").withColumn("at", F.col("start") + F.col("offset"))
-    candidates = small_side(starts.select("doc_id").distinct())
-    found = wanted.join(index.join(candidates, "doc_id", "left_semi"), ["doc_id", "at", "token"])
-    window = Window.partitionBy("doc_id", "item", "start").orderBy("offset").rangeBetween(0, Window.unboundedFollowing)
+    sized = numbered.select("item", "item_id", F.least(F.size("words"), F.lit(window)).alias("width"), "words")
+    return saved(sized.select("item", "item_id", "width", F.posexplode("words").alias("offset", "token")))
+
+
+def word_counts(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """``(token, n)``: how often ``docs(text)`` has each word of ``words``."""
+    vocabulary = saved(words.select("token").distinct())
+    found = docs.select(F.explode(tokens(F.col("text"))).alias("token")).join(small_side(vocabulary), "token")
+    return saved(vocabulary.join(found.groupBy("token").agg(F.count(F.lit(1)).alias("n")), "token", "left").fillna(0, ["n"]))
+
+
+def seeds(words: DataFrame, counts: DataFrame, near: int) -> DataFrame:
+    """``(item, offset, first, key)``: for each window of ``words`` the pairs
+    of its rarest ones, of which at least one is whole if ``near`` words are
+    in place.  ``offset`` is that of the pair's first word."""
+    last = F.max("offset").over(Window.partitionBy("item"))
+    starts = F.sequence(F.greatest(F.lit(0), F.col("offset") - F.col("width") + 1), F.least("offset", F.col("last") - F.col("width") + 1))
+    in_windows = words.withColumn("last", last).join(counts, "token").withColumn("window", F.explode(starts))
+    needed = F.least("width", F.lit(near))
+    by_count = F.row_number().over(Window.partitionBy("item", "window").orderBy("n", "offset"))
+    rare = (
+        in_windows.withColumn("place", by_count)
+        .where(F.col("place") <= F.col("width") - needed + F.least(needed, F.lit(2)))
+        .select("item", "window", "offset", F.xxhash64("token").alias("h"), (needed < 2).alias("single"))
+    )
+    second = rare.select("item", "window", F.col("offset").alias("then"), F.col("h").alias("h2"))
+    apart = F.col("then") - F.col("offset")
+    pairs = rare.join(second, ["item", "window"]).where((apart > 0) & ~F.col("single") | (apart == 0) & F.col("single"))
+    return saved(pairs.select("item", "offset", F.col("h").alias("first"), _pair(F.col("h"), F.col("h2"), apart).alias("key")).distinct())
+
+
+def build_index(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+    """Postings ``(row, at, key)`` of the pairs ``wanted(first, key)`` in
+    ``docs(row, text)``, written to the shared checkpoint folder."""
+    hashed = docs.select("row", F.transform(tokens(F.col("text")), lambda word: F.xxhash64(word)).alias("h"))
+    names = [f"h{i}" for i in range(window)]
+    moved = [F.slice("h", i + 1, F.greatest(F.size("h"), F.lit(1))).alias(name) for i, name in enumerate(names)]
+    each = hashed.select("row", *moved).select("row", F.posexplode(F.arrays_zip(*names)).alias("at", "w"))
+    first = F.col("w.h0")
+    begins = each.join(small_side(saved(wanted.select("first").distinct()), KEYS), first == F.col("first"), "left_semi")
+    pairs = F.array(*(F.when(F.col(f"w.{name}").isNotNull(), _pair(first, F.col(f"w.{name}"), i)) for i, name in enumerate(names)))
+    postings = begins.select("row", "at", F.explode(pairs).alias("key"))
+    return stored(postings.join(small_side(saved(wanted.select("key").distinct()), KEYS), "key", "left_semi"), "postings")
+
+
+def likely_starts(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(row, item, start)``: every place where a window of an item can have
+    enough words in place, and few others."""
+    placed = index.join(small_side(wanted.select("item", "offset", "key"), KEYS), "key")
+    return placed.select("row", "item", (F.col("at") - F.col("offset")).alias("start")).distinct()
+
+
+def matches(docs: DataFrame, starts: DataFrame, words: DataFrame, near: int) -> DataFrame:
+    """``(row, item, item_id, width, start, offset, in_place)``: for each word
+    found where its passage puts it, how many words of the window that begins
+    with it are in place; only windows with at least ``near`` of them, or all
+    if they are fewer."""
+    wanted = starts.join(small_side(words), "item").withColumn("at", F.col("start") + F.col("offset"))
+    candidates = docs.join(small_side(starts.select("row").distinct(), KEYS), "row", "left_semi")
+    placed = candidates.select("row", F.posexplode(tokens(F.col("text"))).alias("at", "token"))
+    known = placed.join(small_side(saved(words.select("token").distinct())), "token", "left_semi")
+    found = wanted.join(known, ["row", "at", "token"])
+    window = Window.partitionBy("row", "item", "start").orderBy("offset").rangeBetween(0, Window.unboundedFollowing)
     offsets = F.collect_list("offset").over(window)
     in_place = F.size(F.filter(offsets, lambda o: o < F.col("offset") + F.col("width")))
-    placed_words = found.select("doc_id", "item", "item_id", "width", "start", "offset", in_place.alias("in_place"))
+    placed_words = found.select("row", "item", "item_id", "width", "start", "offset", in_place.alias("in_place"))
     return placed_words.where(F.col("in_place") >= F.least("width", F.lit(near)))
 
 
@@ -114,36 +117,37 @@ def find_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, near: int = 8, text: str = "text", doc_id: str = "doc_id",
     benchmark_text: str = "text", item_id: str = "item_id",
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside an
+    """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside an
     occurrence of ``window`` consecutive words of an item), ``n_items`` and
     ``item_ids`` (sorted; the items with such windows), and ``n_near_items``
     (items of which at least ``near`` words in a window are in place).
 
     An item with fewer words than ``window`` is one window; one without words
     has none.  A null text has no words.  Items with the same id count as
-    one; an item without an id marks words but isn't counted.  Document ids
-    must be unique.  Other columns are ignored.
+    one; an item without an id marks words but isn't counted.  Documents may
+    be repeated or have no id: each row is judged by itself.  Other columns
+    are ignored.
     """
-    length = run_length(window, near)
-    words = passages(benchmark, window, length, benchmark_text, item_id)
-    runs = words.where("run is not null").select("run").distinct()
-    index = build_index(docs, words.select("token").distinct(), runs, length, text, doc_id)
-    found = saved(matches(index, words, near, length))
+    given = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    keyed = given.withColumns({"row": F.monotonically_increasing_id(), "n_words": F.size(tokens(F.col("text"))).cast("long")})
+    rows = stored(keyed, "numbered")
+    words = passages(benchmark, window, benchmark_text, item_id)
+    wanted = seeds(words, word_counts(rows, words), near)
+    starts = saved(likely_starts(build_index(rows, wanted, window), wanted))
+    found = saved(matches(rows, starts, words, near))
     begin = F.col("start") + F.col("offset")
-    exact = found.where("in_place = width").select(
-        "doc_id", "item_id", begin.alias("begin"), (begin + F.col("width")).alias("end")
-    )
-    earlier = Window.partitionBy("doc_id").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    exact = found.where("in_place = width").select("row", "item_id", begin.alias("begin"), (begin + F.col("width")).alias("end"))
+    earlier = Window.partitionBy("row").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
     covered_to = F.greatest("begin", F.coalesce(F.max("end").over(earlier), F.lit(0)))
     hits = (
         exact.withColumn("new", F.greatest(F.lit(0), F.col("end") - covered_to))
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.sum("new").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    near_items = found.groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_near_items"))
-    ends = index.where(F.col("token") == END).select("doc_id", F.col("at").cast("long").alias("n_words"))
+    near_items = found.groupBy("row").agg(F.count_distinct("item_id").alias("n_near_items"))
     return (
-        ends.join(near_items.join(hits, "doc_id", "left"), "doc_id", "left")
+        rows.select("row", "doc_id", "n_words")
+        .join(near_items.join(hits, "row", "left"), "row", "left")
         .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
         .select(
             "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -32,10 +32,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """A lookup table marked for broadcast if it has few rows; if not, as it
-    is, and Spark joins it by a shuffle.  ``df`` should be cheap to count."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A lookup table marked for broadcast if it has at most so many rows; if
+    not, as it is, and Spark joins it by a shuffle.  ``df`` should be cheap to
+    count."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
 #: Column that holds what ``set_aside`` puts away.
