@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark.llm.labelled import features_of, sample_ids
-from vaxspark.llm.tables import saved
+from vaxspark.llm.tables import saved, small_side
 
 #: Most labelled texts that voters are chosen and weighed on, half of them
 #: toxic if there are so many.  Terms are counted in all labelled texts.
@@ -34,6 +34,8 @@ CHANCE_TERMS = 1
 #: Each toxic text should be seen by so many voters.
 VOTERS_EACH = 5
 
+#: Most ids, and most terms, that are sent to every task to look up.
+IDS, TERMS = 2_000_000, 500_000
 #: Evidence against toxicity where nothing was learned.
 NEVER = -20.0
 
@@ -46,7 +48,7 @@ LEXICON = (
 ).split()
 
 _WORD = re.compile(r"[^\W\d_]+")
-_BEGINNINGS = range(4, 8)
+_BEGINNINGS = range(5, 8)
 #: Marks a term that must be the whole word.
 _WHOLE = "."
 
@@ -85,8 +87,8 @@ class Model(NamedTuple):
 
 
 def candidates(docs: DataFrame, labels: DataFrame, sample: DataFrame) -> list[str]:
-    """The lexicon, and suspicious terms: rare in other than toxic texts, and
-    in more toxic texts than chance explains.
+    """The lexicon, and suspicious terms: in more toxic texts than chance
+    explains, and hardly among the words of others.
 
     Each toxic text of ``sample`` puts forward the most frequent that it has,
     so that a common language doesn't crowd out the others.  Toxic texts in
@@ -98,26 +100,34 @@ def candidates(docs: DataFrame, labels: DataFrame, sample: DataFrame) -> list[st
     def all_terms(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"term": t, "before": b} for t, b in terms(text).items()] for text in texts])
 
+    @F.pandas_udf("array<string>")
+    def words(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(set(_WORD.findall((text or "").lower()))) for text in texts])
+
     share = labels.agg(F.avg("label")).first()[0] or 0.5
-    texts = docs.select("doc_id", "text")
-    by_term = saved(
-        texts.join(labels, "doc_id")
-        .select("label", F.explode(all_terms(F.make_valid_utf8("text"))).alias("t"))
-        .groupBy("t.term", "t.before")
-        .agg(F.max("label").alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
-    enough = math.log(CHANCE_TERMS / max(by_term.count(), 2)) / math.log(min(max(share, 1e-6), 0.5))
-    in_all = F.col("toxic") + F.col("clean")
-    suspicious = by_term.where((F.col("toxic") >= enough) & (F.col("toxic") >= LEAST_SHARE * in_all))
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+
+    def labelled(label: int) -> DataFrame:
+        return texts.join(small_side(labels.where(F.col("label") == label).select("doc_id"), IDS), "doc_id", "left_semi")
+
+    distinct = labelled(1).select(F.explode(all_terms("text")).alias("t")).select("t.*").distinct()
+    in_toxic = saved(distinct.groupBy("term").agg(F.count(F.lit(1)).alias("toxic")))
+    enough = math.log(CHANCE_TERMS / max(in_toxic.count(), 2)) / math.log(min(max(share, 1e-6), 0.5))
+    frequent = saved(in_toxic.where(F.col("toxic") >= enough))
+    # Of the other texts, only terms that are frequent in toxic ones are counted.
+    of_word = F.array(F.concat("word", F.lit(_WHOLE)), *(F.when(F.length("word") > n, F.left("word", F.lit(n))) for n in _BEGINNINGS))
+    each = labelled(0).select(F.explode(words("text")).alias("word"))
+    seen = each.select(F.explode(of_word).alias("term")).join(small_side(frequent.select("term"), TERMS), "term", "left_semi")
+    in_clean = seen.groupBy("term").agg(F.count(F.lit(1)).alias("clean"))
+    rare = F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.coalesce("clean", F.lit(0)))
+    suspicious = saved(frequent.join(in_clean, "term", "left").where(rare).select("term", "toxic"))
     own = texts.join(F.broadcast(sample.where("label = 1")), "doc_id").select(
-        "doc_id", F.explode(all_terms(F.make_valid_utf8("text"))["term"]).alias("term")
+        "doc_id", F.explode(all_terms("text")["term"]).alias("term")
     )
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("toxic"), F.desc(F.length("term")), "term"))
     best = own.join(suspicious, "term").withColumn("place", place).where(F.col("place") <= TERMS_EACH)
-    found = {r["term"]: r["toxic"] for r in best.select("term", "toxic").distinct().collect()}
-    # A beginning that is no more frequent than a longer term says the same.
+    found = {r["term"]: r["texts"] for r in best.groupBy("term").agg(F.count(F.lit(1)).alias("texts")).collect()}
+    # A beginning that is in no more of the texts than a longer term says the same.
     by_text = sorted(found)
     extended = {t for t, longer in zip(by_text, by_text[1:]) if longer.startswith(t) and found[longer] == found[t]}
     return sorted({*found.keys() - extended, *(word + _WHOLE for word in LEXICON)})
