@@ -34,6 +34,21 @@ def test_quality(spark):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_quality_by_words_alone(spark):
+    """Bad texts look like the others but for some of their words, which are made up."""
+
+    def advert(text: str, i: int) -> str:
+        words, draw = text.split(), random.Random(i)
+        for _ in range(15):
+            words[draw.randrange(60)] = draw.choice(["wbuy", "wcheap", "wclick", "wnow", "wfree", "wcasino"])
+        return " ".join(words)
+
+    docs = labelled_texts(spark, advert)
+    labels = docs.where("not held_out").select("doc_id", (1 - F.col("bad")).alias("label"))
+    rows = docs.withColumn("score", quality_classifier.score(F.col("text"), quality_classifier.fit(docs, labels))).collect()
+    assert accuracy([r.asDict() | {"good": not r["bad"]} for r in rows if r["bad"] is not None], "good") >= 0.95
+
+
 def test_neighbours_match_a_plain_search():
     draw = np.random.default_rng(1)
     x, labels = draw.normal(size=(700, 8)).astype(np.float32), draw.integers(0, 2, 90).astype(np.float32)
@@ -86,6 +101,19 @@ def test_language(spark):
         assert 0 <= r["score"] <= 1
 
 
+def test_many_languages(spark):
+    """Forty invented languages, each with syllables of its own; some share a family."""
+    draw = random.Random(6)
+    codes = ["en", "de", "nl", "fr", "es", "it", *(f"x{i}" for i in range(34))]
+    syllables = {code: ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(6)] for code in codes}
+    rows = [(i, " ".join("".join(draw.choices(syllables[c], k=2)) for _ in range(20)), c) for i, c in enumerate(codes * 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("held_out", F.col("doc_id") >= 400)
+    model = language.fit(docs.where("not held_out"))
+    assert model.languages == sorted(codes) and len(model.pairs) == 6
+    found = docs.where("held_out").select("lang", language.identify(F.col("text"), model)["language"].alias("said")).collect()
+    assert sum(r["lang"] == r["said"] for r in found) >= 0.95 * len(found)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
     labels = spark.createDataFrame([], "doc_id long, label int")

@@ -55,6 +55,16 @@ def test_words(spark, window, batch_bytes):
         assert (row["n_words"], row["n_removed"]) == (len(data), stay.count(False))
 
 
+@pytest.mark.parametrize("module", [byte_repeats, word_repeats])
+def test_one_row_many_times(spark, module, scratch):
+    """Equal rows without an id go to many batches and lose all they share."""
+    text = "one and the same line of text " * 10
+    spark.range(3000).selectExpr("cast(null AS bigint) AS doc_id", f"'{text}' AS text").write.parquet(f"{scratch}/rows")
+    found = module.without_repeats(spark.read.parquet(f"{scratch}/rows"), 35, batch_bytes=20_000)
+    assert {r["kept"] if module is word_repeats else bytes(r["kept"]).decode() for r in found.collect()} == {""}
+    assert found.count() == 3000
+
+
 @pytest.mark.parametrize("module", [byte_repeats, word_repeats])
 def test_empty_table(spark, module):
     assert module.without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []

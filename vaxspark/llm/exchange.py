@@ -130,15 +130,15 @@ def compare(
 
     ``steps`` gets a table with the columns of ``docs`` and returns it with
     the columns ``results`` after them, which replace columns of the same
-    name.  The batch of a row depends on its values only.  All rounds read
-    one shuffle of the texts.
+    name.  Equal rows are dealt to different batches, by their place in
+    ``docs``, which must be the same whenever it is read, as it is for files.
+    All rounds read one shuffle of the texts.
     """
     docs = docs.drop(*results.names)
     schema = StructType([*docs.schema, *results])
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     count = total // batch_bytes + 1
-    simple = [c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    batches = docs.withColumn("_batch", F.pmod(F.xxhash64(*simple), F.lit(count))).groupBy("_batch")
+    batches = docs.withColumn("_batch", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count))).groupBy("_batch")
 
     def texts_of(table: pa.Table) -> pa.Table:
         return table.drop_columns(["_batch"])

@@ -17,11 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxspark.llm.labelled import features_of
 from vaxspark.llm.tables import saved, small_side
 
 #: Most texts of each language to learn from.
 ROWS_PER_LANGUAGE = 600
+#: Texts that each language of a family gives to tell families apart, at least.
+LEAST_EACH = 50
 UNKNOWN = "und"
 HASHES = 4096
 
@@ -109,28 +110,52 @@ def _votes(machines: list[Machine], names: list[str], x: np.ndarray) -> np.ndarr
 def fit(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> Model:
     """Learn from ``docs(doc_id, text, lang)``; rows without a language or a
     letter don't count, and at most ``rows`` texts of each language are used,
-    those whose ids have the smallest hashes."""
+    those whose ids have the smallest hashes.
+
+    Each machine is trained in a task of its own, from the texts of its two
+    classes; only the machines come to the driver.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     known = saved(known.select("doc_id", F.col("lang").alias("label"), F.xxhash64("doc_id").alias("draw")))
     # About twice the rows needed pass by their hash, so that ranking never gathers a whole language.
     share = small_side(known.groupBy("label").agg((F.lit(2.0 * rows) / F.count(F.lit(1))).alias("share")))
     some = known.join(share, "label").where(F.col("draw") / 2.0**63 < 2 * F.col("share") - 1)
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    chosen = some.withColumn("place", place).where(F.col("place") <= rows).select("doc_id", "label")
-    x, y = features_of(docs, chosen, triples)
-    languages = sorted(set(y))
-    families = np.array([family(code) for code in y])
-    pairs = [m for name in sorted(set(families)) for m in _machines(x[families == name], y[families == name])]
-    return Model(languages, _machines(x, families), pairs)
-
-
-def _machines(x: np.ndarray, y: np.ndarray) -> list[Machine]:
-    """One machine for each pair of classes."""
-    out = []
-    for yes, no in combinations(sorted(set(y)), 2):
-        mine = (y == yes) | (y == no)
-        out.append(train(x[mine], y[mine] == yes, yes, no))
-    return out
+    chosen = saved(some.withColumn("place", place).where(F.col("place") <= rows).select("doc_id", "label", "place"))
+    languages = sorted(r["label"] for r in chosen.select("label").distinct().collect())
+    members = {name: [code for code in languages if family(code) == name] for name in sorted(map(family, languages))}
+    # With many families, each pair of them gets by with fewer texts.
+    share_of = {"family": max(1, len(members) // 4), "language": 1}
+    lessons = [
+        (kind, yes, no, code, code in positive, rows // max(len(group), share_of[kind]))
+        for kind, classes in (("family", members), *(("language", {c: [c] for c in codes}) for codes in members.values()))
+        for yes, no in combinations(sorted(classes), 2)
+        for positive, group in ((classes[yes], classes[yes]), (classes[yes], classes[no]))
+        for code in group
+    ]
+    if not lessons:
+        return Model(languages, [], [])
+    plan = docs.sparkSession.createDataFrame(lessons, "kind string, yes string, no string, label string, positive boolean, most int")
+
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([triples(t).astype(np.float16).tobytes() for t in texts])
+
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(small_side(chosen), "doc_id")
+    features = saved(texts.select("label", "place", "doc_id", packed("text").alias("x")))
+    taught = features.join(F.broadcast(plan), "label").where(F.col("place") <= F.greatest("most", F.lit(LEAST_EACH)))
+    trained = taught.groupBy("kind", "yes", "no").applyInPandas(_trained, "kind string, yes string, no string, weights binary, bias double")
+    machines: dict[str, list[Machine]] = {"family": [], "language": []}
+    for kind, yes, no, weights, bias in sorted(map(tuple, trained.collect())):
+        machines[kind].append(Machine(yes, no, np.frombuffer(weights, np.float32), bias))
+    return Model(languages, machines["family"], machines["language"])
+
+
+def _trained(key: tuple[str, str, str], rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("doc_id")
+    x = np.stack([np.frombuffer(data, np.float16) for data in rows["x"]]).astype(np.float32)
+    machine = train(x, rows["positive"].to_numpy(dtype=bool), key[1], key[2])
+    return pd.DataFrame([(*key, machine.weights.tobytes(), machine.bias)], columns=["kind", "yes", "no", "weights", "bias"])
 
 
 def identify(text: Column, model: Model) -> Column:

@@ -1,8 +1,9 @@
 """Score text quality by the labels of similar texts.
 
-A text's terms are the shapes of its character triples, such as a capital
-between two spaces, and how words repeat.  A truncated singular value
-decomposition of labelled texts gives the latent space.  Each document is
+A text's terms are its words, those that few texts have counting more, the
+shapes of its character triples, such as a capital between two spaces, and how
+words repeat.  A truncated singular value decomposition of labelled texts
+gives the latent space.  Each document is
 compared with every labelled vector, and the labels of the nearest vote,
 weighted by cosine similarity.
 """
@@ -10,7 +11,9 @@ weighted by cosine similarity.
 from __future__ import annotations
 
 import string
+from collections import Counter
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -35,23 +38,30 @@ for _number, _characters in enumerate(_CLASSES):
 _SHAPES[128:] = 0  # bytes of letters with accents or of other scripts
 _KINDS = len(_CLASSES) + 1
 _REPEATS = 4
+_SHAPE_TERMS = _KINDS**3 + _REPEATS
+#: Places for words, by their hash.
+WORDS = 2048
 
 
 def terms(text: str | None) -> np.ndarray:
-    """Square roots of the term shares, at length 1; zeros for an empty text."""
+    """Square roots of the shares of shapes, and then of words, each at
+    length 1; zeros for an empty text."""
     data = (text or "").encode("utf-8", "replace")
     shapes = _SHAPES[np.frombuffer(data, np.uint8)]
     triples = (shapes[:-2] * _KINDS + shapes[1:-1]) * _KINDS + shapes[2:]
-    counts = np.bincount(triples, minlength=_KINDS**3 + _REPEATS).astype(np.float64)
-    words = data.split()
+    counts = np.bincount(triples, minlength=_SHAPE_TERMS).astype(np.float64)
+    words, said = data.split(), np.zeros(WORDS)
     if words:
+        known = Counter(data.lower().split())
+        said += np.bincount([crc32(word) % WORDS for word in known], np.sqrt(list(known.values())), WORDS)
+        said /= np.linalg.norm(said)
         same = sum(a == b for a, b in zip(words, words[1:]))
         lines = [line for line in data.split(b"\n") if line.strip()]
         repeated = 1 - len(set(lines)) / len(lines)
         variety = len(set(words)) / len(words)
         counts[-_REPEATS:] = np.array([same / len(words), repeated, 1 - variety, 0]) * len(data)
     total = np.sqrt(counts.sum())
-    return np.sqrt(counts) / (total or 1)
+    return np.concatenate([np.sqrt(counts) / (total or 1), said])
 
 
 class Neighbours(NamedTuple):
@@ -84,8 +94,11 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Neighb
     with labels 0 and 1; at most ``rows`` labelled texts are used.  Without
     any, every text scores 0.5."""
     x, y = features_of(docs, sample_ids(labels.where("label is not null"), rows), terms)
-    _, axes = np.linalg.eigh(x.T @ x)
-    axes = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
+    rarity = np.ones(x.shape[1], np.float32)
+    rarity[_SHAPE_TERMS:] = np.log((len(x) + 1) / ((x[:, _SHAPE_TERMS:] > 0).sum(axis=0) + 1)) / np.log(len(x) + 2)
+    weighted = x * rarity
+    _, axes = np.linalg.eigh(weighted.T @ weighted)
+    axes = (rarity[:, None] * axes[:, ::-1][:, :DIMENSIONS]).astype(np.float32)
     return Neighbours(axes, _unit(x @ axes), y.astype(np.float32))
 
 
