@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 import xxhash
 
 from tests.llm.texts import corpus, prose
@@ -43,8 +44,10 @@ def test_groups(spark):
     assert len({want[i] for i in range(1000, 1013)}) < 13
 
 
-def test_links_between_random_fingerprints(spark):
-    """Pairs up to the limit are found for each number of blocks, each once."""
+@pytest.mark.parametrize("dense", [2, 1000])
+def test_links_between_random_fingerprints(spark, monkeypatch, dense):
+    """Pairs up to the limit are found, each once, also where keys are split."""
+    monkeypatch.setattr(simhash, "DENSE", dense)
     draw = random.Random(3)
     centres = [draw.getrandbits(64) for _ in range(40)]
     prints = {c ^ sum(1 << b for b in draw.sample(range(64), k)) for c in centres for k in range(6)}

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations, islice
-from math import comb
 from operator import and_
 
 import numpy as np
@@ -23,12 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxspark.llm.components import smallest_reachable
-from vaxspark.llm.tables import saved
+from vaxspark.llm.tables import saved, small_side
 
 BITS = 64
 PIVOTS = 8
-#: Unrelated fingerprints that may share a key with each one, on average.
-CHANCE_PARTNERS = 4
+#: Fingerprints that may share a key before they are told apart by more bits.
+DENSE = 1000
 SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -59,27 +58,48 @@ def fingerprint(text: Column, words_each: int = 4) -> Column:
     return column(F.make_valid_utf8(text))
 
 
-def _blocks(fingerprints: int, max_bits: int) -> int:
-    """Blocks to cut fingerprints into, so that keys stay selective."""
-    for blocks in range(max_bits + 2, BITS // 4):
-        key_bits = BITS * (blocks - max_bits) // blocks
-        if fingerprints * comb(blocks, max_bits) <= CHANCE_PARTNERS * 2**key_bits:
-            break
-    return blocks
-
-
 def _mask(block: int, blocks: int) -> int:
     low, high = block * BITS // blocks, (block + 1) * BITS // blocks
-    mask = (1 << high) - (1 << low)
+    return _signed((1 << high) - (1 << low))
+
+
+def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >= 1 << (BITS - 1) else mask
 
 
+def _parts(mask: int, parts: int) -> list[int]:
+    """The bits that ``mask`` leaves out, dealt to that many masks in turn, so
+    that no mask gets a run of bits that all fingerprints have in common."""
+    free = [i for i in range(BITS) if not mask >> i & 1]
+    return [_signed(sum(1 << i for i in free[part::parts])) for part in range(parts)]
+
+
 def _keyed(table: DataFrame, masks: list[int]) -> DataFrame:
     """A row for each fingerprint and mask, with the bits under the mask."""
     under = [F.struct(F.lit(k).alias("no"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for k, m in enumerate(masks)]
     return table.withColumn("key", F.explode(F.array(*under))).select("*", "key.no", "key.bits").drop("key")
 
 
+def _split(keyed: DataFrame, parts: list[list[int]]) -> DataFrame:
+    """``keyed`` with ``part``, 0.  Of a key that more than ``DENSE``
+    fingerprints share, each has a row for every part of its other bits
+    instead, which ``bits`` then includes.  Two that differ in fewer bits than
+    there are parts still share one."""
+    dense = saved(keyed.groupBy("no", "bits").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > DENSE)).select("*", F.lit(True).alias("dense"))
+    finer = F.array(*(
+        F.struct(F.lit(i + 1).alias("part"), F.col("bits").bitwiseOR(F.col("fp").bitwiseAND(_of_key("no", parts, i))).alias("bits"))
+        for i in range(len(parts[0]))
+    ))
+    whole = F.array(F.struct(F.lit(0).alias("part"), "bits"))
+    joined = keyed.join(small_side(dense.drop("n")), ["no", "bits"], "left")
+    return joined.withColumn("key", F.explode(F.when(F.col("dense"), finer).otherwise(whole))).drop("bits", "dense").select("*", "key.*").drop("key")
+
+
+def _of_key(no: str, parts: list[list[int]], i: int) -> Column:
+    """The mask of part ``i`` of the key with number ``no``."""
+    return F.element_at(F.array(*(F.lit(masks[i]) for masks in parts)), F.col(no) + 1)
+
+
 def _differing(a: str, b: str) -> Column:
     return F.col(a).bitwiseXOR(F.col(b))
 
@@ -97,12 +117,15 @@ def links(fingerprints: DataFrame, max_bits: int, all_pairs: bool = False) -> Da
     """Pairs ``(a, b)`` of the nodes of ``fingerprints(node, fp)``, which are
     distinct, that differ in 1 to ``max_bits`` bits.
 
+    A fingerprint has the same number of keys however many there are; where
+    too many share one, it is split by further bits.
+
     Many fingerprints close to each other would give a pair for any two of
     them.  So each is linked to a hub nearby first, and two with the same hub
     aren't paired.  This leaves the connected components as they are.  With
     ``all_pairs``, every pair is returned once.
     """
-    blocks = _blocks(fingerprints.count(), max_bits)
+    blocks = max_bits + 2
     chosen = list(combinations(range(blocks), blocks - max_bits))
     masks = [reduce(lambda x, b: x | _mask(b, blocks), keys, 0) for keys in chosen]
     pivots = [F.xxhash64(F.lit(i)) for i in range(PIVOTS)]
@@ -111,15 +134,18 @@ def links(fingerprints: DataFrame, max_bits: int, all_pairs: bool = False) -> Da
     if not all_pairs:
         hubs = saved(_hubs(table, masks, max_bits))
         table = table.drop("hub").join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
-    keyed = _keyed(table, masks)
+    parts = [_parts(m, max_bits + 1) for m in masks]
+    keyed = _split(_keyed(table, masks), parts)
     a, b, differing = keyed.alias("a"), keyed.alias("b"), _differing("a.fp", "b.fp")
     near_pivots = reduce(and_, (F.abs(F.col(f"a.d{i}") - F.col(f"b.d{i}")) <= max_bits for i in range(PIVOTS)))
     first_key = F.coalesce(*(F.when(differing.bitwiseAND(F.lit(m)) == 0, F.lit(k)) for k, m in enumerate(masks)))
+    first_part = F.coalesce(*(F.when(differing.bitwiseAND(_of_key("a.no", parts, i)) == 0, F.lit(i + 1)) for i in range(max_bits + 1)))
     pairs = a.join(
         b,
-        (F.col("a.no") == F.col("b.no")) & (F.col("a.bits") == F.col("b.bits")) & (F.col("a.fp") < F.col("b.fp"))
+        (F.col("a.no") == F.col("b.no")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.bits") == F.col("b.bits")) & (F.col("a.fp") < F.col("b.fp"))
         & (F.col("a.hub") != F.col("b.hub")) & near_pivots
-        & (F.bit_count(differing) <= max_bits) & (first_key == F.col("a.no")),
+        & (F.bit_count(differing) <= max_bits) & (first_key == F.col("a.no"))
+        & ((F.col("a.part") == 0) | (first_part == F.col("a.part"))),
     ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     return pairs if all_pairs else pairs.union(hubs)
 
