@@ -95,6 +95,14 @@ def test_a_common_phrase_gives_no_candidates(spark):
     assert decontamination.likely_starts(decontamination.build_index(docs, wanted, 10), wanted).count() < 80
 
 
+def test_passages_where_pieces_of_a_long_text_meet(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE", 7)
+    passage = prose(12, 9, 10_000)
+    docs = spark.createDataFrame([(i, f"{prose(i, i)} {passage} {prose(9, 50 + i)}") for i in range(1, 9)], "doc_id long, text string")
+    found = find_passages(docs, spark.createDataFrame([(1, passage)], "item_id long, text string")).collect()
+    assert [r["n_hit"] for r in found] == [12] * 8
+
+
 def test_empty_tables(spark):
     no_docs = spark.createDataFrame([], "doc_id long, text string")
     no_items = spark.createDataFrame([], "item_id long, text string")

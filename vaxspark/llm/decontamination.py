@@ -21,6 +21,8 @@ from vaxspark.llm.tables import saved, small_side, stored
 
 #: Everything ASCII but digits and lower-case letters parts words.
 _PARTS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words of a text that are paired at once.
+PIECE = 1024
 #: Most numbers of eight bytes in a lookup set that is sent to every executor.
 KEYS = 2_000_000
 
@@ -79,9 +81,12 @@ def build_index(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     """Postings ``(row, at, key)`` of the pairs ``wanted(first, key)`` in
     ``docs(row, text)``, written to the shared checkpoint folder."""
     hashed = docs.select("row", F.transform(tokens(F.col("text")), lambda word: F.xxhash64(word)).alias("h"))
+    # Long texts are taken piece by piece; a piece also has the words that its last ones pair with.
+    pieces = hashed.where(F.size("h") > 0).select("row", "h", F.explode(F.sequence(F.lit(0), F.size("h") - 1, F.lit(PIECE))).alias("begin"))
     names = [f"h{i}" for i in range(window)]
-    moved = [F.slice("h", i + 1, F.greatest(F.size("h"), F.lit(1))).alias(name) for i, name in enumerate(names)]
-    each = hashed.select("row", *moved).select("row", F.posexplode(F.arrays_zip(*names)).alias("at", "w"))
+    moved = [F.slice("h", F.col("begin") + i + 1, F.lit(PIECE)).alias(name) for i, name in enumerate(names)]
+    words = pieces.select("row", "begin", *moved).select("row", "begin", F.posexplode(F.arrays_zip(*names)).alias("place", "w"))
+    each = words.select("row", (F.col("begin") + F.col("place")).alias("at"), "w")
     first = F.col("w.h0")
     begins = each.join(small_side(saved(wanted.select("first").distinct()), KEYS), first == F.col("first"), "left_semi")
     pairs = F.array(*(F.when(F.col(f"w.{name}").isNotNull(), _pair(first, F.col(f"w.{name}"), i)) for i, name in enumerate(names)))
