@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.llm.texts import corpus
-from vaxspark.llm import byte_repeats, word_repeats
+from vaxspark.llm import byte_repeats, exchange, word_repeats
+from vaxspark.llm.hashing import joined
 
 
 def kept_places(sequences: list, width: int) -> list[list[bool]]:
@@ -72,14 +76,42 @@ def test_empty_table(spark, module):
 
 def test_cells_that_cross_blocks(spark, monkeypatch):
     """Strings are looked up in blocks of starts; a block's end changes nothing."""
-    import numpy as np
-
-    from vaxspark.llm.hashing import joined
-
-    import pyarrow as pa
-
     texts = pa.chunked_array([pa.array([t for _, t in corpus()])])
     whole = byte_repeats._cells(*joined(texts), 64)
     monkeypatch.setattr(byte_repeats, "_STARTS_AT_ONCE", 97)
     for name, column in byte_repeats._cells(*joined(texts), 64).items():
         assert np.array_equal(column, whole[name])
+
+
+def told(steps: dict, buckets: int) -> dict:
+    """What each batch is answered about the hashes it yields."""
+    def generator(hashes):
+        answer = yield hashes
+        yield answer
+
+    asked = pa.concat_tables([exchange._ask(b, None, None, lambda _, h=h: generator(h), buckets) for b, h in steps.items()])
+    assert asked.num_rows <= sum(h.shape[1] for h in steps.values())
+    used = set(asked["bucket"].to_pylist())
+    answered = pa.concat_tables([exchange._answer(asked.filter(pc.equal(asked["bucket"], b))) for b in used])
+    mine = {b: answered.filter(pc.equal(answered["batch"], b)) for b in steps}
+    return {b: exchange._resume(generator(h), exchange._answers(mine[b]), buckets) for b, h in steps.items()}
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 12_000_000])
+def test_names_in_many_buckets(buckets):
+    """Answers return to their strings, and rows follow the names, not the buckets."""
+    strings = np.random.default_rng(5).integers(0, 1 << 64, (2, 900), dtype=np.uint64)
+    held = {0: np.r_[0:400, 5, 5], 1: np.r_[350:700], 2: np.r_[899:650:-1]}
+    answers = told({b: strings[:, at] for b, at in held.items()}, buckets)
+    times = Counter(i for at in held.values() for i in at.tolist())
+    for b, at in held.items():
+        assert answers[b].repeated.tolist() == [times[i] > 1 for i in at.tolist()]
+    speakers = Counter(i for b, at in held.items() for i in at[answers[b].speaks].tolist())
+    assert speakers == dict.fromkeys(times, 1)
+
+
+def test_equal_names_of_different_strings():
+    """The second hash tells them apart."""
+    first, other = (np.array([[77], [second]], dtype=np.uint64) for second in (0, (1 << 64) - 1))
+    assert [a.repeated.tolist() for a in told({0: first, 1: other}, 100).values()] == [[False], [False]]
+    assert [a.repeated.tolist() for a in told({0: first, 1: first}, 100).values()] == [[True], [True]]

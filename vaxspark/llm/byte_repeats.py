@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from vaxspark.llm.exchange import BATCH_BYTES, Steps, compare
-from vaxspark.llm.hashing import BYTE_VALUES, Substrings, joined, mixed
+from vaxspark.llm.hashing import BYTE_VALUES, SECOND_BYTE_VALUES, Substrings, joined, mixed, names
 from vaxspark.llm.word_repeats import covered
 
 GRAM = 9
@@ -55,7 +55,7 @@ def _cells(data: np.ndarray, text_starts: np.ndarray, text_ends: np.ndarray, wid
         if not whole[low:high].any():
             continue
         begin, stop = max(0, low - width), min(n, high + 2 * width)
-        strings = Substrings(BYTE_VALUES[data[begin:stop]])
+        strings, second = (Substrings(values[data[begin:stop]]) for values in (BYTE_VALUES, SECOND_BYTE_VALUES))
         grams = strings.all_of_length(GRAM)[low - begin : high - begin + width - GRAM]
         marked = (grams >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(grams), dtype=np.uint64)
         smallest = _minimum(marked, width - GRAM + 1) & np.uint64((1 << int(_POSITION_BITS)) - 1)
@@ -72,15 +72,16 @@ def _cells(data: np.ndarray, text_starts: np.ndarray, text_ends: np.ndarray, wid
         leftmost = anchor - (number + 1) * cell + 1
         long_start = np.maximum(leftmost, text_starts[text])
         long_end = np.minimum(anchor - number * cell + width, text_ends[text])
-        short = strings.of(anchor - number * cell - begin, leftmost + width - begin)
-        long = strings.of(long_start - begin, long_end - begin) + mixed(anchor - long_start + 1)
-        found.append((first + low, last + low, key, mixed(short), mixed(long ^ np.uint64(1))))
+        short = names(s.of(anchor - number * cell - begin, leftmost + width - begin) for s in (strings, second))
+        before = mixed(anchor - long_start + 1)
+        long = names((s.of(long_start - begin, long_end - begin) + before) ^ np.uint64(1) for s in (strings, second))
+        found.append((first + low, last + low, key, short, long))
     if not found:
-        places, names = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        return {"first": places, "last": places, "short": names, "long": names}
-    first, last, key, short, long = map(np.concatenate, zip(*found))
+        places, nothing = np.zeros(0, np.int64), np.zeros((2, 0), np.uint64)
+        return {"first": places, "last": places, "short": nothing, "long": nothing}
+    first, last, key, short, long = (np.concatenate(parts, axis=-1) for parts in zip(*found))
     new = np.diff(key, prepend=-1) != 0  # a cell may go on in the next block
-    return {"first": first[new], "last": last[np.append(new[1:], True)], "short": short[new], "long": long[new]}
+    return {"first": first[new], "last": last[np.append(new[1:], True)], "short": short[:, new], "long": long[:, new]}
 
 
 def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -91,25 +92,25 @@ def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 def _strings_at(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """Names of the strings of ``width`` bytes at ascending ``starts``."""
-    out = np.empty(len(starts), dtype=np.uint64)
+    out = np.empty((2, len(starts)), dtype=np.uint64)
     for low in range(0, len(data), _STARTS_AT_ONCE):
         i, j = np.searchsorted(starts, [low, low + _STARTS_AT_ONCE])
         if i < j:
-            strings = Substrings(BYTE_VALUES[data[low : low + _STARTS_AT_ONCE + width]])
-            out[i:j] = strings.of(starts[i:j] - low, starts[i:j] - low + width)
-    return mixed(out)
+            part, at = data[low : low + _STARTS_AT_ONCE + width], starts[i:j] - low
+            out[:, i:j] = names(Substrings(values[part]).of(at, at + width) for values in (BYTE_VALUES, SECOND_BYTE_VALUES))
+    return out
 
 
 def _steps(docs: pa.Table, width: int, text: str) -> Steps:
     data, text_starts, text_ends = joined(docs[text])
     cells = _cells(data, text_starts, text_ends, width)
     count = len(cells["first"])
-    answer = yield np.concatenate([cells["short"], cells["long"]])
+    answer = yield np.concatenate([cells["short"], cells["long"]], axis=1)
     settled = answer.repeated[count:]
     is_open = answer.repeated[:count] & ~settled
     speakers = settled & answer.speaks[count:]
     looking = np.flatnonzero(is_open | speakers)
-    answer = yield cells["short"][looking]
+    answer = yield cells["short"][:, looking]
     last_round = looking[is_open[looking] | answer.repeated]
     starts = _ranges(cells["first"][last_round], cells["last"][last_round])
     answer = yield _strings_at(data, starts, width)

@@ -1,17 +1,20 @@
 """Find strings that occur more than once in a corpus, by exchanging names.
 
 Texts are dealt into batches of a few megabytes.  A batch names strings of
-its texts by 64-bit hashes and sends each distinct name once, packed by range
-of names (bucket), to the task that holds that range.  This task answers
-which names other batches have sent too.  A string that a third of all texts
-contain thus costs one name for each batch, not one for each text.
-
-What a batch does is written as a generator over its texts.  It yields an
-array of names and is sent an ``Answer`` for each; after its last round it
+its texts by 64-bit hashes and sends each distinct name once, packed by
+bucket, to the task that holds that bucket.  This task answers which names
+other batches have sent too.  A string that a third of all texts contain thus
+costs one name for each batch, not one for each text.
+
+What a batch does is written as a generator over its texts.  It yields two
+rows of hashes, a column for each string, and is sent an ``Answer``; the first
+row holds the names, the second chooses the buckets.  After its last round it
 yields the result.  Each round runs the generator again from its start with
 the answers so far, so tasks keep no state and can be repeated anywhere.
 
-Two different strings get the same name with a probability of 2**-64.
+Two different strings are taken for one if they agree in name and bucket, or
+in name within a batch.  There are as many buckets as batches, so the expected
+number of such pairs grows in proportion to the corpus: about one in 100 TB.
 """
 
 from __future__ import annotations
@@ -41,15 +44,22 @@ class Answer(NamedTuple):
 Steps = Generator[np.ndarray | pa.Table, Answer, None]
 
 
-def _resume(steps: Steps, answers: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray | pa.Table:
+def _buckets(second: np.ndarray, buckets: int) -> np.ndarray:
+    return ((second >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+
+
+def _resume(steps: Steps, answers: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> np.ndarray | pa.Table:
     """What the generator yields after these answers, which are in the order
-    of the sorted distinct names of each round."""
+    of each round's distinct names by bucket and name."""
     said = next(steps)
     for elsewhere, first in answers:
-        _, at, place, count = np.unique(said, return_index=True, return_inverse=True, return_counts=True)
-        leads = np.zeros(len(said), dtype=bool)
-        leads[at] = first[: len(at)]
-        said = steps.send(Answer((elsewhere[: len(at)] | (count > 1))[place], leads))
+        names, second = said
+        _, at, place, count = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+        order = np.argsort(_buckets(second[at], buckets), kind="stable")
+        repeated, leads = count > 1, np.zeros(len(names), dtype=bool)
+        repeated[order] |= elsewhere
+        leads[at[order]] = first
+        said = steps.send(Answer(repeated[place], leads))
     return said
 
 
@@ -74,13 +84,17 @@ def _unpacked(data: bytes) -> np.ndarray:
 def _ask(
     batch: int, texts: pa.Table, answered: pa.Table | None, steps: Callable[[pa.Table], Steps], buckets: int
 ) -> pa.Table:
-    """The next round's names by bucket, and the answers so far, which pass
-    through the exchange unchanged under a bucket of their own."""
+    """The next round's names, a row for each bucket that has any, and the
+    answers so far, which pass through the exchange unchanged under a bucket
+    of their own."""
     answers = _answers(answered) if answered is not None else []
-    names = np.unique(_resume(steps(texts), answers))
-    limits = [(i << 64) // buckets for i in range(1, buckets)]
-    cuts = [0, *np.searchsorted(names, np.array(limits, dtype=np.uint64)), len(names)]
-    rows = [(b, batch, len(answers), names[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j or not b]
+    names, second = _resume(steps(texts), answers, buckets)
+    names, at = np.unique(names, return_index=True)
+    bucket = _buckets(second[at], buckets)
+    order = np.argsort(bucket, kind="stable")
+    used, cuts = np.unique(bucket[order], return_index=True)
+    parts = zip(used.tolist(), np.split(names[order], cuts[1:]))
+    rows = [(b, batch, len(answers), part.tobytes()) for b, part in parts] or [(0, batch, len(answers), b"")]
     for number, (elsewhere, first) in enumerate(answers):
         rows.append((-1 - batch, batch, number, _packed(elsewhere) + b"|" + _packed(first)))
     return pa.table(dict(zip(("bucket", "batch", "round", "names"), map(list, zip(*rows)))), schema=_ASKED_ARROW)
@@ -150,7 +164,7 @@ def compare(
         return _ask(key[0].as_py(), texts_of(table), answered, steps, count)
 
     def finish(key: tuple[pa.Scalar, ...], table: pa.Table, answered: pa.Table) -> pa.Table:
-        return _resume(steps(texts_of(table)), _answers(answered))
+        return _resume(steps(texts_of(table)), _answers(answered), count)
 
     asked = batches.applyInArrow(begin, _ASKED)
     for _ in range(rounds - 1):

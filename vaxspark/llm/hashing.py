@@ -8,6 +8,7 @@ give it for any range at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -25,8 +26,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-#: A random value for each byte.
-BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+#: Two random values for each byte, for two independent hashes.
+BYTE_VALUES, SECOND_BYTE_VALUES = mixed(np.arange(1, 513, dtype=np.uint64) * np.uint64(_BASE)).reshape(2, 256)
 
 
 @lru_cache(maxsize=4)
@@ -58,6 +59,11 @@ class Substrings:
         return (self.sums[n:] - self.sums[:count]) * self.shift[:count]
 
 
+def names(hashes: Iterable[np.ndarray]) -> np.ndarray:
+    """The strings' names: a row of evenly spread numbers for each hash."""
+    return np.stack([mixed(h) for h in hashes])
+
+
 def joined(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, each followed by a line feed, and each
     text's start and end; null is empty."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from vaxspark.llm.exchange import BATCH_BYTES, Steps, compare
-from vaxspark.llm.hashing import BYTE_VALUES, Substrings, joined, mixed, powers
+from vaxspark.llm.hashing import BYTE_VALUES, Substrings, joined, mixed, names, powers
 
 #: ASCII white space separates words.
 _SPACE = np.zeros(256, dtype=bool)
@@ -55,10 +55,10 @@ def _steps(docs: pa.Table, window: int, text: str) -> Steps:
     starts, ends = words_of(data)
     first = np.searchsorted(starts, text_starts)
     last = np.searchsorted(starts, text_ends)
-    hashes = Substrings(word_hashes(data, starts, ends)).all_of_length(window)
-    inside = np.arange(len(hashes)) + window <= np.repeat(last, last - first)[: len(hashes)]
-    at = np.flatnonzero(inside)
-    answer = yield mixed(hashes[at])
+    words = word_hashes(data, starts, ends)
+    windows = max(0, len(words) - window + 1)
+    at = np.flatnonzero(np.arange(windows) + window <= np.repeat(last, last - first)[:windows])
+    answer = yield names(Substrings(values).all_of_length(window)[at] for values in (words, mixed(~words)))
     gone = covered(at[answer.repeated], window, len(starts))
     kept = []
     for i, j in zip(first, last):
