@@ -164,6 +164,36 @@ def test_changes_turn_the_old_delivery_into_the_new_one(spark, scratch):
     assert same_rows(rows_of(registry.apply_changes(new, changes)), rows_of(new))
 
 
+def test_any_text_survives_an_update(spark, scratch):
+    """Made-up rows with control characters, broken UTF-8 and identifiers that
+    look like a UUID or its bytes."""
+    uuid = "0a1b2c3d-0000-ffff-8e8e-0123456789ab"
+    ids = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "", "\x01", "abcdefghijklmnop", "é"]
+    odd = [None, "", " ", "\x01", "\x02", "\x02n", "\x02b\x01", "\x02x41", "\x01\x01", "a\x00", "ção\n"]
+    rows = [{"co_documento": i, "ds_vacina": a, "uf": b} for i in ids for a in odd for b in odd]
+    given = frame(spark, schemas.RAW_DOSES, rows)
+    broken = given.limit(3).withColumn("ds_vacina", F.unhex(F.lit("41FF01C3")).cast("string"))
+    new, store = given.union(broken), str(scratch / "store")
+    store_delivery(new.limit(0), store)
+
+    def exact(df):
+        return Counter(tuple(r) for r in df.select(*(F.hex(c) for c in ("co_documento", "ds_vacina", "uf"))).collect())
+
+    changes = update_stored(new, store)
+    assert exact(changes) == Counter(set(exact(new))) and {r.situacao for r in changes.collect()} == {"incluido"}
+    assert exact(stored_delivery(spark, store)) == exact(new)
+    assert update_stored(new, store).isEmpty()
+
+
+def test_updates_shuffle_each_row_once(spark):
+    given = frame(spark, schemas.RAW_DOSES, [{"co_documento": str(i)} for i in range(9)])
+    changes = registry.delivery_changes(given, given.where("co_documento <> '3'"))
+    for df in (changes, registry.apply_changes(given, changes)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        # What is applied was compared before, which took the other shuffle.
+        assert plan.count("Exchange ") == (1 if df is changes else 2) and "Join" not in plan
+
+
 def test_reach_of_any_months_is_close_to_exact(spark, data_dir):
     folder = data_dir / "sf0.01"
     found = {tuple(r)[:3]: r.municipios_aprox for r in tables.reach_sketches(spark, str(folder)).collect()}

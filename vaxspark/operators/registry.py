@@ -5,12 +5,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vaxspark.functions import month_label
+from vaxspark.functions.packing import BETWEEN, pack_id, pack_texts, unpack_id, unpack_texts
 from vaxspark.operators.coverage import UF, count_doses
 
 DOCUMENT = "co_documento"
 BEFORE, AFTER = "copias_antes", "copias_depois"
+TEXTS = "texts"
+# So many rows of a delivery, counted in memory, fit a task of 1 GB.
+ROWS_PER_TASK = 400_000
 
 
 def final_dose_estimate(prepared: DataFrame) -> DataFrame:
@@ -50,37 +55,61 @@ def final_dose_estimate(prepared: DataFrame) -> DataFrame:
     )
 
 
+def _by_document(rows: DataFrame, texts: list[str], tasks: int) -> DataFrame:
+    """``rows`` with their texts packed, all rows of a document in one task."""
+    others = [c for c in rows.columns if c != DOCUMENT and c not in texts]
+    packed = rows.select(pack_id(F.col(DOCUMENT)).alias(DOCUMENT), pack_texts(texts).alias(TEXTS), *others)
+    return packed.repartition(tasks, DOCUMENT)
+
+
+def _unpacked(rows: DataFrame, texts: list[str]) -> DataFrame:
+    others = [c for c in rows.columns if c not in (DOCUMENT, TEXTS)]
+    parts = rows.withColumn(TEXTS, F.split(TEXTS, BETWEEN))
+    return parts.select(unpack_id(F.col(DOCUMENT)).alias(DOCUMENT), *unpack_texts(F.col(TEXTS), texts), *others)
+
+
+def _texts(rows: DataFrame) -> list[str]:
+    return [f.name for f in rows.schema if f.dataType == StringType() and f.name != DOCUMENT]
+
+
+def _tasks(*tables: DataFrame) -> int:
+    return sum(table.count() for table in tables) // ROWS_PER_TASK + 1
+
+
 def delivery_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that two deliveries hold in different numbers, with
     ``copias_antes``, ``copias_depois`` and ``situacao``: ``incluido`` if the
     old one lacks the document, ``removido`` if the new one does, else
     ``alterado``.  NULL equals NULL.
 
-    Equal rows are counted before the shuffle.  Rows that didn't change go on
-    to the second, by document, as two flags only.
+    Each delivery is shuffled once, by document, which serves both to count
+    equal rows and to tell which documents are new or gone.
     """
-    columns = new.columns
+    columns, texts = new.columns, _texts(new)
     marked = old.select(*columns, F.lit(1).alias("a"), F.lit(0).alias("b")).union(new.select(*columns, F.lit(0), F.lit(1)))
-    rows = marked.groupBy(*columns).agg(F.sum("a").alias(BEFORE), F.sum("b").alias(AFTER))
-    changed = F.when(F.col(BEFORE) != F.col(AFTER), F.struct(*(c for c in columns if c != DOCUMENT), BEFORE, AFTER))
+    dealt = _by_document(marked, texts, _tasks(old, new))
+    values = [c for c in dealt.columns if c not in (DOCUMENT, "a", "b")]
+    rows = dealt.groupBy(DOCUMENT, *values).agg(F.sum("a").alias(BEFORE), F.sum("b").alias(AFTER))
+    changed = F.when(F.col(BEFORE) != F.col(AFTER), F.struct(*values, BEFORE, AFTER))
     documents = rows.groupBy(DOCUMENT).agg(
         F.max(F.col(BEFORE) > 0).alias("was"), F.max(F.col(AFTER) > 0).alias("is"), F.collect_list(changed).alias("changed")
     )
     status = F.when(~F.col("was"), "incluido").when(~F.col("is"), "removido").otherwise("alterado")
-    return documents.select(DOCUMENT, status.alias("situacao"), F.inline("changed")).select("situacao", BEFORE, AFTER, *columns)
+    found = documents.select(DOCUMENT, status.alias("situacao"), F.inline("changed"))
+    return _unpacked(found, texts).select("situacao", BEFORE, AFTER, *columns)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """``stored`` with each row of ``changes`` in its new number of copies.
 
-    Documents without changes pass through unsorted and uncounted.  The number is set, not
-    added, so applying the same changes again makes no difference.
+    Both are shuffled once.  The number is set, not added, so applying the
+    same changes again makes no difference.
     """
-    columns = stored.columns
-    documents = changes.select(DOCUMENT).distinct()
-    touched = stored.join(documents, DOCUMENT, "left_semi").select(*columns, F.lit(1).alias("n"), F.lit(None).cast("bigint").alias("wanted"))
-    counted = touched.union(changes.select(*columns, F.lit(0), AFTER)).groupBy(*columns).agg(
+    columns, texts = stored.columns, _texts(stored)
+    kept = stored.select(*columns, F.lit(1).alias("n"), F.lit(None).cast("bigint").alias("wanted"))
+    dealt = _by_document(kept.union(changes.select(*columns, F.lit(0), AFTER)), texts, _tasks(stored, changes))
+    counted = dealt.groupBy(*(c for c in dealt.columns if c not in ("n", "wanted"))).agg(
         F.coalesce(F.max("wanted"), F.sum("n")).cast("int").alias("n")
     )
-    copies = counted.where("n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
-    return stored.join(documents, DOCUMENT, "left_anti").select(*columns).union(copies.select(*columns))
+    copies = counted.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("n"))))
+    return _unpacked(copies, texts).select(*columns)

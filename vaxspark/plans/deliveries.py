@@ -14,10 +14,13 @@ from vaxspark import schemas
 from vaxspark.operators.registry import apply_changes, delivery_changes
 from vaxspark.streaming.crosstab_stream import publish, read_current
 
+# Whole registries are written here; their files are a third smaller than by default.
+COMPRESSION = "zstd"
+
 
 def store_delivery(rows: DataFrame, store: str, number: int = 0) -> None:
     """Write a delivery as the newest version of the copy."""
-    publish(store, lambda df: df)(rows.select(*schemas.RAW_DOSES.fieldNames()), number)
+    publish(store, lambda df: df, compression=COMPRESSION)(rows.select(*schemas.RAW_DOSES.fieldNames()), number)
 
 
 def stored_delivery(spark: SparkSession, store: str) -> DataFrame:
@@ -31,7 +34,7 @@ def update_stored(delivery: DataFrame, store: str) -> DataFrame:
     spark = delivery.sparkSession
     stored, path = stored_delivery(spark, store), f"{store}/changes/{uuid.uuid4().hex}"
     found = delivery_changes(stored, delivery.select(*stored.columns))
-    found.write.parquet(path)
+    found.write.parquet(path, compression=COMPRESSION)
     changes = spark.read.schema(found.schema).parquet(path)
     if not changes.isEmpty():
         last = spark.read.schema("batch_id bigint").parquet(f"{store}/log").agg({"batch_id": "max"}).first()[0]

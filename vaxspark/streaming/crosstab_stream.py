@@ -64,12 +64,13 @@ def _outcome_rows(df: DataFrame, diagnosis: str, date: str, fmt: str) -> DataFra
     return dated.withColumn("sg_uf_paciente", F.col("uf")).dropna(subset=["ano", *KEY])
 
 
-def publish(path: str, keep: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """Write each batch as a new version of the table under ``path``, then log it."""
+def publish(path: str, keep: Callable[[DataFrame], DataFrame], **options: str) -> Callable[[DataFrame, int], None]:
+    """Write each batch as a new version of the table under ``path``, then log
+    it.  ``options`` are Spark's for the table's files."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:09d}-{uuid.uuid4().hex[:12]}"
-        keep(batch).write.parquet(f"{path}/versions/{version}")
+        keep(batch).write.options(**options).parquet(f"{path}/versions/{version}")
         line = batch.sparkSession.range(1).select(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.lit(version).alias("version"),
